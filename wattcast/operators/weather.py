@@ -14,7 +14,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattcast.functions.degree_rules import cooling_degree_hours, heating_degree_hours
+from wattcast.functions.degree_rules import (
+    cooling_base,
+    cooling_degree_hours,
+    cooling_cell,
+    heating_base,
+    heating_cell,
+    heating_degree_hours,
+)
 from wattcast.operators.readings import lookback_start
 from wattcast.settings import DEGREE_BASES, DEGREE_COLUMNS, HOURS, LOOKBACK_DAYS, SERVED_SITES
 
@@ -72,15 +79,38 @@ def degree_hours(
     )
 
 
-def _wide_cells(
-    site: Column, n: Column, pick: dict[int, tuple[Column, Column]], bases: Mapping[str, tuple[int, int]]
-) -> list[Column]:
-    cells = []
+def _hour_rows_to_wide(per_hour: DataFrame, bases: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """Pivot one row per (airport, date, hour) into the 48 wide cells.
+
+    ``per_hour`` holds ``n`` (reports in the hour) and ``temp`` (the report
+    that counts).  hour_cnt is the day's report count, a window sum over the
+    same (airport, date) partitioning; the rule is applied per hour row with
+    the site's bases looked up once, then 48 conditional maxima spread the
+    hours into columns (each (airport, date, hour) has one row, so the maximum
+    is that row's value and an absent hour gives NULL).
+    """
+    counted = per_hour.select(
+        "airport",
+        "date",
+        "hour",
+        F.sum("n").over(_day_window()).alias("hour_cnt"),
+        "temp",
+        cooling_base(F.col("airport"), bases).alias("_cool"),
+        heating_base(F.col("airport"), bases).alias("_heat"),
+    )
+    cells = counted.select(
+        "airport",
+        "date",
+        "hour",
+        heating_cell(F.col("temp"), F.col("hour_cnt"), F.col("_heat")).alias("hdd"),
+        cooling_cell(F.col("temp"), F.col("hour_cnt"), F.col("_cool")).alias("cdd"),
+    )
+    aggs = []
     for h in HOURS:
-        present, temp = pick[h]
-        cells.append(F.when(present, heating_degree_hours(site, temp, n, bases)).alias(f"HDD_HOUR_{h}"))
-        cells.append(F.when(present, cooling_degree_hours(site, temp, n, bases)).alias(f"CDD_HOUR_{h}"))
-    return cells
+        in_hour = F.col("hour") == F.lit(h)
+        aggs.append(F.max(F.when(in_hour, F.col("hdd"))).alias(f"HDD_HOUR_{h}"))
+        aggs.append(F.max(F.when(in_hour, F.col("cdd"))).alias(f"CDD_HOUR_{h}"))
+    return cells.groupBy("airport", "date").agg(*aggs)
 
 
 def degree_hours_wide(
@@ -88,24 +118,16 @@ def degree_hours_wide(
 ) -> DataFrame:
     """One row per (airport, date): HDD_HOUR_h, CDD_HOUR_h for h = 0..23.
 
-    One aggregate per site-day computes the report count and, per hour, the
-    lowest temperature (NULL only when the hour has nothing else) and whether
-    the hour has any report.  The degree-hour rule is monotone in the
-    temperature, so the cell of the lowest-temperature report is the rule
-    applied to the hour's lowest temperature.  Hours without a report give
-    NULL cells.  The pivot values are fixed to 0..23: no extra job to find
-    them and a stable schema.
+    Of several reports in one hour the one with the lowest temperature counts
+    (a NULL temperature only when the hour has nothing else, and it gives 0).
+    Hours without a report give NULL cells.  The pivot values are fixed to
+    0..23: no extra job to find them and a stable schema.  All steps reuse the
+    (airport, date) partitioning of ``hourly``.
     """
-    aggs = [F.count(F.lit(1)).alias("hour_cnt")]
-    for h in HOURS:
-        in_hour = F.col("hour") == F.lit(h)
-        aggs.append(F.max(in_hour).alias(f"_p{h}"))
-        aggs.append(F.min(F.when(in_hour, F.col("temp"))).alias(f"_t{h}"))
-    per_day = hourly.groupBy("airport", "date").agg(*aggs)
-    pick = {h: (F.col(f"_p{h}"), F.col(f"_t{h}")) for h in HOURS}
-    return per_day.select(
-        "airport", "date", *_wide_cells(F.col("airport"), F.col("hour_cnt"), pick, bases)
+    per_hour = hourly.groupBy("airport", "date", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.min("temp").alias("temp")
     )
+    return _hour_rows_to_wide(per_hour, bases)
 
 
 def degree_hours_wide_first_report(
@@ -139,19 +161,13 @@ def degree_hours_wide_first_report(
         .groupBy("airport", "date", "hour", "date_hour", "temp")
         .agg(F.min("received_at").alias("received_at"))
     )
-    aggs = [F.count(F.lit(1)).alias("hour_cnt")]
-    for h in HOURS:
-        in_hour = F.col("hour") == F.lit(h)
-        order = F.struct(
-            F.col("date_hour"), F.col("received_at"), F.col("temp").isNull(), F.col("temp")
-        )
-        aggs.append(F.max(in_hour).alias(f"_p{h}"))
-        aggs.append(F.min(F.when(in_hour, order)).alias(f"_s{h}"))
-    per_day = reports.groupBy("airport", "date").agg(*aggs)
-    pick = {h: (F.col(f"_p{h}"), F.col(f"_s{h}.temp")) for h in HOURS}
-    return per_day.select(
-        "airport", "date", *_wide_cells(F.col("airport"), F.col("hour_cnt"), pick, bases)
+    order = F.struct(
+        F.col("date_hour"), F.col("received_at"), F.col("temp").isNull(), F.col("temp")
+    )
+    per_hour = reports.groupBy("airport", "date", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.min(order).alias("_first")
     )
+    return _hour_rows_to_wide(per_hour.select("airport", "date", "hour", "n", F.col("_first.temp").alias("temp")), bases)
 
 
 def site_days_missing_hours(hourly: DataFrame) -> DataFrame:

@@ -49,3 +49,7 @@ FEATURES: tuple[str, ...] = DEGREE_COLUMNS + FLAG_COLUMNS
 DAY_FEATURES: tuple[str, ...] = ("hdd_day", "cdd_day")
 
 IDENTITY_COLUMNS: tuple[str, ...] = ("meter_number", "account_id", "opco", "airport")
+
+# As-of date of the current model run: the last complete usage day.  The
+# lookback, the calendar flags and the storm season are all relative to it.
+AS_OF = "2026-12-31"
