@@ -356,4 +356,13 @@ from fits2 f left join (
          var_pop(usage) * count(*) as sst
   from forecast2 group by meter_number
 ) s on s.meter_number = f.meter_number""",
+    "usage_current_merge": """select meter_number, meter_read_time, read_id, contract_account_id, company_code,
+       account_determination_code, usage * multiplier as kwh, loaded_at
+from (
+  select *, row_number() over (partition by meter_number, meter_read_time order by loaded_at desc, read_id desc) as rk
+  from meter_reads where meter_number is not null
+) where rk = 1""",
+    "weather_merge": """select site_id, date_hr_lwt, surf_temp_fht, min(received_at) as first_received
+from weather_hourly group by site_id, date_hr_lwt, surf_temp_fht""",
+    "nearest_site_merge": _with(*_SITES_CHAIN, NEAREST) + "select * from nearest",
 }
