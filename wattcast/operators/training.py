@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.functions.calendar import calendar_flag_columns
@@ -73,17 +73,19 @@ def split_cutoff(training: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     )
 
 
-def temporal_split(training: DataFrame, test_days: int = TEST_DAYS) -> tuple[DataFrame, DataFrame]:
-    """(train rows: date < cutoff, test rows: date >= cutoff).
+def cutoff_value(training: DataFrame, test_days: int = TEST_DAYS) -> Column:
+    """The global cutoff as a scalar subquery: max(date) over all rows less ``test_days``.
 
-    The cutoff is one global date; it reaches every row through a broadcast
-    of the one-row cutoff table, not through the driver.
+    Spark runs the one-row aggregate once and uses its value as a literal in
+    every task; no join and nothing passes through Python.
     """
-    cut = F.broadcast(split_cutoff(training, test_days).select("cutoff"))
-    tagged = training.crossJoin(cut)
-    train = tagged.where(F.col("date") < F.col("cutoff")).drop("cutoff")
-    test = tagged.where(F.col("date") >= F.col("cutoff")).drop("cutoff")
-    return train, test
+    return training.agg(F.date_sub(F.max("date"), test_days)).scalar()
+
+
+def temporal_split(training: DataFrame, test_days: int = TEST_DAYS) -> tuple[DataFrame, DataFrame]:
+    """(train rows: date < cutoff, test rows: date >= cutoff), one global cutoff."""
+    cut = cutoff_value(training, test_days)
+    return training.where(F.col("date") < cut), training.where(F.col("date") >= cut)
 
 
 def with_day_totals(rows: DataFrame) -> DataFrame:
@@ -96,17 +98,17 @@ def model_identities(complete_train: DataFrame) -> DataFrame:
 
 def meters_without_model(training: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Meters with training rows but no complete train row."""
-    cut = F.broadcast(split_cutoff(training, test_days).select("cutoff"))
-    cells = [c for c in training.columns]
+    cut = cutoff_value(training, test_days)
+    cells = list(training.columns)
     complete = F.lit(True)
     for c in cells:
         col = F.col(c)
         complete = complete & col.isNotNull()
         if dict(training.dtypes)[c] == "double":
             complete = complete & ~F.isnan(col)
-    rows = training.crossJoin(cut).select(
+    rows = training.select(
         "meter_number",
-        (F.col("date") < F.col("cutoff")).alias("_train"),
+        (F.col("date") < cut).alias("_train"),
         complete.alias("_complete"),
     )
     per_meter = rows.groupBy("meter_number").agg(
