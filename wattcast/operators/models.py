@@ -156,6 +156,11 @@ def fit_meter_models(
             StructField("full_rank", BooleanType(), True),
         ]
     )
+    # The statistics are small in bytes but each group costs a solve: an
+    # explicit partition count keeps adaptive execution from coalescing them
+    # into a few partitions (and so a few Python workers).
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partial = partial.repartition(parts, "key")
     return partial.groupBy("key").applyInPandas(_solver(p, features, key), out_schema)
 
 

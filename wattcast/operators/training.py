@@ -61,9 +61,27 @@ def training_table(
     )
 
 
+def complete_predicate(rows: DataFrame) -> Column:
+    """True where no column is NULL and no floating column is NaN.
+
+    One conjunct per column (not ``na.drop``'s single all-column test): the
+    optimizer splits the conjunction into per-column constraints, which stay
+    linear in the column count when later projections alias the columns, and
+    the IS NOT NULL parts reach the Parquet scan.
+    """
+    kinds = dict(rows.dtypes)
+    complete = F.lit(True)
+    for c in rows.columns:
+        col = F.col(c)
+        complete = complete & col.isNotNull()
+        if kinds[c] in ("double", "float"):
+            complete = complete & ~F.isnan(col)
+    return complete
+
+
 def complete_rows(training: DataFrame) -> DataFrame:
     """Rows with no NULL (or NaN) in any column."""
-    return training.na.drop("any")
+    return training.where(complete_predicate(training))
 
 
 def split_cutoff(training: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
@@ -73,19 +91,23 @@ def split_cutoff(training: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     )
 
 
-def cutoff_value(training: DataFrame, test_days: int = TEST_DAYS) -> Column:
-    """The global cutoff as a scalar subquery: max(date) over all rows less ``test_days``.
+def cutoff_date(training: DataFrame, test_days: int = TEST_DAYS) -> dt.date | None:
+    """The global cutoff: max(date) over all rows less ``test_days``.
 
-    Spark runs the one-row aggregate once and uses its value as a literal in
-    every task; no join and nothing passes through Python.
+    One aggregate job; a single date reaches the driver and the split is a
+    filter against a literal, which Spark pushes into the scan of a stored
+    training table.  None when there are no rows.
     """
-    return training.agg(F.date_sub(F.max("date"), test_days)).scalar()
+    newest = training.agg(F.max("date").alias("d")).first().d
+    return None if newest is None else newest - dt.timedelta(days=test_days)
 
 
 def temporal_split(training: DataFrame, test_days: int = TEST_DAYS) -> tuple[DataFrame, DataFrame]:
     """(train rows: date < cutoff, test rows: date >= cutoff), one global cutoff."""
-    cut = cutoff_value(training, test_days)
-    return training.where(F.col("date") < cut), training.where(F.col("date") >= cut)
+    cut = cutoff_date(training, test_days)
+    if cut is None:
+        return training, training
+    return training.where(F.col("date") < F.lit(cut)), training.where(F.col("date") >= F.lit(cut))
 
 
 def with_day_totals(rows: DataFrame) -> DataFrame:
@@ -98,17 +120,11 @@ def model_identities(complete_train: DataFrame) -> DataFrame:
 
 def meters_without_model(training: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Meters with training rows but no complete train row."""
-    cut = cutoff_value(training, test_days)
-    cells = list(training.columns)
-    complete = F.lit(True)
-    for c in cells:
-        col = F.col(c)
-        complete = complete & col.isNotNull()
-        if dict(training.dtypes)[c] == "double":
-            complete = complete & ~F.isnan(col)
+    cut = cutoff_date(training, test_days)
+    complete = complete_predicate(training)
     rows = training.select(
         "meter_number",
-        (F.col("date") < cut).alias("_train"),
+        (F.col("date") < F.lit(cut)).alias("_train"),
         complete.alias("_complete"),
     )
     per_meter = rows.groupBy("meter_number").agg(
