@@ -19,7 +19,7 @@ def test_nearest_site_ties(spark):
                                 "account_id string, meter_number string, company_code string, lat string, long string")
     sites = spark.createDataFrame([("SB", 30.0, -90.5), ("SA", 30.0, -91.5), ("SC", 31.0, -91.0)],
                                   "site_id string, lat double, long double")
-    dist = locations.pair_distance(loc, sites)
+    dist = locations.pair_distance(loc, sites, ["SA", "SB", "SC"])
     all_ties = locations.nearest_site(dist, "all").collect()
     first = locations.nearest_site(dist, "first").collect()
     assert sorted(r.airport for r in all_ties) == ["SA", "SB"]

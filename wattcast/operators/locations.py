@@ -2,10 +2,11 @@
 
 Sizes: the site side is the station table filtered to a given list of site
 codes; ``site_id`` is unique, so it has at most ``len(site_ids)`` rows and is
-broadcast.  Every meter location meets every served site once (a bounded
-fan-out of ``len(site_ids)``), so the distance UDF runs once per
-(location, site) pair and the nearest site is a window over one
-(account, meter) -- no self-join, no second UDF evaluation.
+broadcast.  Each meter location is fanned out over that fixed code list and
+meets the site rows by an equi-join on the code (a broadcast hash join, never
+a nested-loop or cross join), so the fan-out is bounded by ``len(site_ids)``,
+the distance UDF runs once per (location, site) pair and the nearest site is
+a window over one (account, meter) -- no self-join, no second UDF evaluation.
 """
 
 from __future__ import annotations
@@ -77,15 +78,27 @@ def _positioned_sites(sites: DataFrame) -> DataFrame:
     )
 
 
-def meter_site_pairs(locations: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every usable location with every positioned served site."""
-    pairs = usable_locations(locations).crossJoin(F.broadcast(_positioned_sites(sites)))
+def meter_site_pairs(
+    locations: DataFrame, sites: DataFrame, site_ids: Sequence[str] = SERVED_SITES
+) -> DataFrame:
+    """Every usable location with every positioned site of ``site_ids``.
+
+    ``sites`` holds at most one row per code of ``site_ids`` (``site_id`` is
+    the station key), which bounds the broadcast side; sites without a
+    position drop out in the inner join.
+    """
+    codes = F.array(*[F.lit(code) for code in dict.fromkeys(site_ids)])
+    fanned = usable_locations(locations).withColumn("airport", F.explode(codes))
+    positioned = _positioned_sites(sites).where(F.col("airport").isin(list(site_ids)))
+    pairs = fanned.join(F.broadcast(positioned), "airport", "inner")
     return pairs.select("account_id", "meter_number", "airport", "lat1", "long1", "lat2", "long2")
 
 
-def pair_distance(locations: DataFrame, sites: DataFrame) -> DataFrame:
-    """Distance in miles for every (usable location, served site) pair."""
-    pairs = meter_site_pairs(locations, sites)
+def pair_distance(
+    locations: DataFrame, sites: DataFrame, site_ids: Sequence[str] = SERVED_SITES
+) -> DataFrame:
+    """Distance in miles for every (usable location, site) pair."""
+    pairs = meter_site_pairs(locations, sites, site_ids)
     return pairs.select(
         "account_id",
         "meter_number",

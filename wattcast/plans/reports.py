@@ -95,7 +95,7 @@ def coordinate_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def meter_site_pairs(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Every usable meter location with every positioned served site."""
     run = _run(spark, base_dir, params)
-    return locations.meter_site_pairs(run.meter_locations, run.sites)
+    return locations.meter_site_pairs(run.meter_locations, run.sites, run.params.site_ids)
 
 
 def pair_distance(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:

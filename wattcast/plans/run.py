@@ -66,7 +66,7 @@ class ModelRun:
 
     @cached_property
     def pair_distance(self) -> DataFrame:
-        return locations.pair_distance(self.meter_locations, self.sites)
+        return locations.pair_distance(self.meter_locations, self.sites, self.params.site_ids)
 
     @cached_property
     def nearest(self) -> DataFrame:

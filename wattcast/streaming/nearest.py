@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from wattcast.operators import locations
+from wattcast.settings import SERVED_SITES
 from wattcast.streaming.merge import (
     merge_into,
     merged_batches,
@@ -71,6 +72,7 @@ def merge_premises(
     reads: DataFrame,
     sites: DataFrame,
     buckets: int = DEFAULT_BUCKETS,
+    site_ids: Sequence[str] = SERVED_SITES,
 ) -> None:
     """Merge one batch of premise rows and reads into the nearest-site table."""
     loc_path, meter_path, near_path = _paths(root)
@@ -107,7 +109,7 @@ def merge_premises(
     affected_locs = all_locs.join(affected, list(KEYS), "left_semi").join(
         all_meters, "meter_number", "left_semi"
     )
-    fresh = locations.nearest_site(locations.pair_distance(affected_locs, sites), ties="all")
+    fresh = locations.nearest_site(locations.pair_distance(affected_locs, sites, site_ids), ties="all")
     merge_into(spark, near_path, NEAREST_SCHEMA, KEYS, affected,
                replace_key_rows(KEYS, fresh), buckets)
 
@@ -122,6 +124,7 @@ def replay_premises(
     batches: Sequence[tuple[str, DataFrame, DataFrame]],
     sites: DataFrame,
     buckets: int = DEFAULT_BUCKETS,
+    site_ids: Sequence[str] = SERVED_SITES,
 ) -> list[str]:
     """Merge (batch id, premise rows, reads) batches in order; skip merged ones."""
     done = merged_batches(spark, root)
@@ -129,7 +132,7 @@ def replay_premises(
     for batch_id, sp, reads in batches:
         if batch_id in done:
             continue
-        merge_premises(spark, root, sp, reads, sites, buckets)
+        merge_premises(spark, root, sp, reads, sites, buckets, site_ids)
         record_batch(spark, root, batch_id)
         merged.append(batch_id)
     return merged
