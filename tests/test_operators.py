@@ -126,3 +126,50 @@ def test_52_feature_residuals_orthogonal(spark, data_dir):
         assert abs(r.r) <= 1e-6 * max(r.scale, 1.0)
         for f in feats:
             assert abs(r[f"o_{f}"]) <= 1e-6 * max(r[f"s_{f}"], 1.0), (r.meter_number, f)
+
+
+def test_site_forecast_daily_hand_rows(spark):
+    d1, d2 = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
+    rows = spark.createDataFrame(
+        [
+            ("XLRA", d1, "M1", 10.0, 12.0),
+            ("XLRA", d1, "M1", 10.0, 12.0),  # repeated delivery of the same read
+            ("XLRA", d1, "M2", 5.0, 4.0),
+            ("XLRA", d2, "M1", 0.0, 1.5),    # metered total 0: no percentage error
+            ("XBRG", d1, "M3", -2.0, 2.0),   # register rollover gives negative usage
+        ],
+        "airport string, date date, meter_number string, usage double, forecasted_usage double",
+    )
+    got = {(r.airport, r.date): r for r in models.site_forecast_daily(rows).collect()}
+    assert set(got) == {("XLRA", d1), ("XLRA", d2), ("XBRG", d1)}
+    a = got[("XLRA", d1)]
+    assert (a.n_meters, a.forecast_kwh, a.usage_kwh, a.abs_error) == (2, 28.0, 25.0, 3.0)
+    assert a.abs_pct_error == pytest.approx(3.0 / 25.0)
+    assert got[("XLRA", d2)].abs_pct_error is None
+    assert got[("XBRG", d1)].abs_pct_error == pytest.approx(2.0)
+
+
+def test_site_forecast_daily_brute_force(spark, data_dir):
+    from wattcast.plans import reports
+    from wattcast.settings import FEATURES
+
+    folder = str(data_dir / "sf0.01")
+    run = ModelRun.from_folder(spark, folder)
+    cut = training.cutoff_date(run.training)
+    rows = run.training_clean.where(F.col("date") >= F.lit(cut)).toPandas()
+    rows = rows.dropna()
+    coefs = run.meter_fits.toPandas().set_index("meter_number")
+    rows = rows[rows.meter_number.isin(coefs.index)]
+    b = coefs.loc[rows.meter_number]
+    x = rows[list(FEATURES)].to_numpy(dtype=float)
+    fc = b["intercept"].to_numpy() + (x * b[list(FEATURES)].to_numpy(dtype=float)).sum(axis=1)
+    rows = rows.assign(fc=fc)
+    want = rows.groupby(["airport", "date"]).agg(
+        n_meters=("meter_number", "nunique"), forecast_kwh=("fc", "sum"), usage_kwh=("usage", "sum")
+    )
+    got = reports.site_forecast_daily(spark, folder).toPandas().set_index(["airport", "date"])
+    assert len(want) > 0 and len(got) == len(want)
+    got = got.loc[want.index]
+    assert (got.n_meters.to_numpy() == want.n_meters.to_numpy()).all()
+    np.testing.assert_allclose(got.forecast_kwh, want.forecast_kwh, rtol=1e-9, atol=1e-6)
+    np.testing.assert_allclose(got.usage_kwh, want.usage_kwh, rtol=1e-9, atol=1e-6)

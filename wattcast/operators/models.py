@@ -242,6 +242,34 @@ def forecast_arrays(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def site_forecast_daily(forecasts: DataFrame) -> DataFrame:
+    """Per (airport, date): meters, forecast and metered kWh, and the error.
+
+    Rows are first reduced per (airport, date, meter) -- a partial aggregate
+    that bounds what is shuffled for a busy site-day to one row per meter --
+    then summed per site-day.  ``abs_pct_error`` is |forecast - usage| over
+    |usage|, NULL when the metered total is 0.
+    """
+    per_meter = forecasts.groupBy("airport", "date", "meter_number").agg(
+        F.sum("forecasted_usage").alias("_f"), F.sum("usage").alias("_u")
+    )
+    out = per_meter.groupBy("airport", "date").agg(
+        F.count(F.lit(1)).alias("n_meters"),
+        F.sum("_f").alias("forecast_kwh"),
+        F.sum("_u").alias("usage_kwh"),
+    )
+    err = F.abs(F.col("forecast_kwh") - F.col("usage_kwh"))
+    return out.select(
+        "airport",
+        "date",
+        "n_meters",
+        "forecast_kwh",
+        "usage_kwh",
+        err.alias("abs_error"),
+        F.when(F.col("usage_kwh") != 0, err / F.abs(F.col("usage_kwh"))).alias("abs_pct_error"),
+    )
+
+
 def r2_by_meter(forecasts: DataFrame) -> DataFrame:
     """Per meter: n_test and test R^2 = 1 - SSE/SST about the test mean.
 

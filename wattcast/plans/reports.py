@@ -10,6 +10,7 @@ session's shared folder and return the table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattcast.operators import locations, models, readings, training, weather
 from wattcast.plans.run import ModelRun, RunParams
@@ -277,6 +278,22 @@ def meter_r2_full(spark: SparkSession, base_dir: str, params: RunParams | None =
     return _run(spark, base_dir, params).r2_full()
 
 
+def site_forecast_daily(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Forecast and metered daily load per nearest site over the test window.
+
+    Uses the clean training table (one site per account-meter, joined on
+    meter and account) so a read counts once, the run's global cutoff, and
+    each meter's 52-feature fit; capacity planning reads the site totals.
+    """
+    run = _run(spark, base_dir, params)
+    cut = training.cutoff_date(run.training, run.params.test_days)
+    rows = run.training_clean
+    if cut is not None:
+        rows = rows.where(F.col("date") >= F.lit(cut))
+    forecasts = models.predict(training.complete_rows(rows), run.meter_fits)
+    return models.site_forecast_daily(forecasts)
+
+
 def publish_models(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """The model table as one CSV file with header in a new folder, read back."""
     out = new_output_folder(spark, "models_csv")
