@@ -173,3 +173,25 @@ def test_site_forecast_daily_brute_force(spark, data_dir):
     assert (got.n_meters.to_numpy() == want.n_meters.to_numpy()).all()
     np.testing.assert_allclose(got.forecast_kwh, want.forecast_kwh, rtol=1e-9, atol=1e-6)
     np.testing.assert_allclose(got.usage_kwh, want.usage_kwh, rtol=1e-9, atol=1e-6)
+
+
+def test_meter_models_clean_equal_pinv_per_meter(spark, data_dir):
+    from wattcast.plans import reports
+    from wattcast.settings import FEATURES
+
+    folder = str(data_dir / "sf0.01")
+    run = ModelRun.from_folder(spark, folder)
+    train = run.clean_split[0].toPandas().dropna()
+    got = reports.meter_models_clean(spark, folder).toPandas()
+    assert set(got.meter_number) == set(train.meter_number)
+    per_meter = got.drop_duplicates("meter_number").set_index("meter_number")
+    for meter, rows in train.groupby("meter_number"):
+        x = rows[list(FEATURES)].to_numpy(dtype=float)
+        y = rows["usage"].to_numpy(dtype=float)
+        xc, yc = x - x.mean(axis=0), y - y.mean()
+        beta = np.linalg.pinv(xc, rcond=1e-10) @ yc
+        fit = per_meter.loc[meter]
+        want_pred = y.mean() + xc @ beta
+        got_pred = fit["intercept"] + x @ fit[list(FEATURES)].to_numpy(dtype=float)
+        scale = max(np.abs(y).max(), 1.0)
+        np.testing.assert_allclose(got_pred, want_pred, rtol=0, atol=1e-6 * scale, err_msg=meter)

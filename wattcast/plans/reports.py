@@ -10,10 +10,10 @@ session's shared folder and return the table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattcast.operators import locations, models, readings, training, weather
 from wattcast.plans.run import ModelRun, RunParams
+from wattcast.settings import FEATURES
 from wattcast.sources import SCHEMAS, read_table
 from wattcast.sources.schemas import (
     MODEL_SCHEMA,
@@ -286,12 +286,21 @@ def site_forecast_daily(spark: SparkSession, base_dir: str, params: RunParams |
     each meter's 52-feature fit; capacity planning reads the site totals.
     """
     run = _run(spark, base_dir, params)
-    cut = training.cutoff_date(run.training, run.params.test_days)
-    rows = run.training_clean
-    if cut is not None:
-        rows = rows.where(F.col("date") >= F.lit(cut))
-    forecasts = models.predict(training.complete_rows(rows), run.meter_fits)
-    return models.site_forecast_daily(forecasts)
+    rows = training.complete_rows(run.clean_split[1])
+    return models.site_forecast_daily(models.predict(rows, run.meter_fits))
+
+
+def meter_models_clean(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """52-feature models fitted on the clean training rows before the run's cutoff.
+
+    Same grouped fit and model-table shape as ``meter_models``; a meter read
+    under several accounts or standing between tied sites contributes each
+    read once, so its fit is not weighted by the join's row repeats.
+    """
+    run = _run(spark, base_dir, params)
+    train = training.complete_rows(run.clean_split[0])
+    fits = models.fit_meter_models(train, FEATURES)
+    return models.model_table(training.model_identities(train), fits, FEATURES)
 
 
 def publish_models(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattcast.operators import locations, models, readings, training, weather
 from wattcast.settings import (
@@ -100,6 +101,15 @@ class ModelRun:
             on=("meter_number", "account_id"),
         )
 
+    @cached_property
+    def clean_split(self) -> tuple[DataFrame, DataFrame]:
+        """Clean training rows split at the run's global cutoff (that of ``training``)."""
+        cut = training.cutoff_date(self.training, self.params.test_days)
+        rows = self.training_clean
+        if cut is None:
+            return rows, rows
+        return rows.where(F.col("date") < F.lit(cut)), rows.where(F.col("date") >= F.lit(cut))
+
     def with_training(self, rows: DataFrame) -> "ModelRun":
         """The same run with ``rows`` (for example a written copy) as its training table."""
         other = ModelRun(self.tables, self.params)
