@@ -195,3 +195,45 @@ def test_meter_models_clean_equal_pinv_per_meter(spark, data_dir):
         got_pred = fit["intercept"] + x @ fit[list(FEATURES)].to_numpy(dtype=float)
         scale = max(np.abs(y).max(), 1.0)
         np.testing.assert_allclose(got_pred, want_pred, rtol=0, atol=1e-6 * scale, err_msg=meter)
+
+
+def test_model_drift_hand_rows(spark):
+    schema = "meter_number string, f1 double, f2 double, intercept double, n_train bigint, r2 double, full_rank boolean"
+    before = spark.createDataFrame(
+        [("M1", 1.0, 2.0, 10.0, 100, 0.5, True), ("M2", 0.0, 0.0, 1.0, 5, None, False)], schema
+    )
+    now = spark.createDataFrame(
+        [("M1", 4.0, 6.0, 9.0, 130, 0.7, True), ("M3", 1.0, 1.0, 1.0, 50, 0.2, True)], schema
+    )
+    got = {r.meter_number: r for r in models.model_drift(before, now, ["f1", "f2"]).collect()}
+    assert set(got) == {"M1", "M2", "M3"}
+    m1 = got["M1"]
+    assert (m1.delta_f1, m1.delta_f2, m1.delta_intercept, m1.coef_l2_change) == (3.0, 4.0, -1.0, 5.0)
+    assert m1.delta_r2 == pytest.approx(0.2)
+    assert got["M2"].r2_now is None and got["M2"].coef_l2_change is None
+    assert got["M3"].n_train_before is None and got["M3"].n_train_now == 50
+
+
+def test_model_drift_brute_force(spark, data_dir):
+    import dataclasses
+
+    from wattcast.plans import reports
+    from wattcast.plans.run import RunParams
+    from wattcast.settings import FEATURES
+
+    folder = str(data_dir / "sf0.01")
+    p = RunParams()
+    runs = [ModelRun.from_folder(spark, folder, dataclasses.replace(p, as_of=p.as_of - dt.timedelta(days=30))),
+            ModelRun.from_folder(spark, folder, p)]
+    fits = []
+    for run in runs:
+        f = run.meter_fits.toPandas().set_index("meter_number")
+        r2 = run.r2_full().toPandas().set_index("meter_number")["r2"]
+        fits.append(f.join(r2))
+    merged = fits[0].join(fits[1], how="outer", lsuffix="_b", rsuffix="_n")
+    got = reports.model_drift(spark, folder).toPandas().set_index("meter_number").loc[merged.index]
+    assert len(got) == len(merged) > 0
+    for c in (*FEATURES, "intercept", "r2"):
+        np.testing.assert_allclose(got[f"delta_{c}"], merged[f"{c}_n"] - merged[f"{c}_b"], rtol=1e-9, atol=1e-9)
+    want_l2 = np.sqrt(sum((merged[f"{c}_n"] - merged[f"{c}_b"]) ** 2 for c in FEATURES))
+    np.testing.assert_allclose(got["coef_l2_change"], want_l2, rtol=1e-9, atol=1e-9)

@@ -301,3 +301,36 @@ def evaluation(meter_models: DataFrame, test_forecasts: DataFrame, extra: Sequen
         F.coalesce(F.col("n_test"), F.lit(0)).cast("bigint").alias("n_test"),
         "r2",
     )
+
+
+def model_drift(
+    before: DataFrame, now: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Per meter: change of each coefficient, the intercept and test R^2 between two runs.
+
+    ``before`` and ``now`` hold one row per meter (a fit with ``r2`` and
+    ``full_rank``).  A full outer join keeps meters fitted in only one run,
+    with NULL changes; ``coef_l2_change`` is the Euclidean norm of the
+    coefficient change (intercept excluded).  Both sides are keyed by meter,
+    so the join shuffles each once by that key and no meter meets more than
+    its own two rows.
+    """
+    names = (*features, "intercept", "n_train", "r2", "full_rank")
+    b = before.select("meter_number", *[F.col(c).alias(f"_b_{c}") for c in names])
+    n = now.select("meter_number", *[F.col(c).alias(f"_n_{c}") for c in names])
+    both = b.join(n, "meter_number", "full_outer")
+    deltas = [(F.col(f"_n_{c}") - F.col(f"_b_{c}")).alias(f"delta_{c}") for c in (*features, "intercept")]
+    squares = [F.pow(F.col(f"_n_{c}") - F.col(f"_b_{c}"), 2) for c in features]
+    l2 = F.sqrt(sum(squares[1:], squares[0]))
+    return both.select(
+        "meter_number",
+        F.col("_b_n_train").alias("n_train_before"),
+        F.col("_n_n_train").alias("n_train_now"),
+        F.col("_b_full_rank").alias("full_rank_before"),
+        F.col("_n_full_rank").alias("full_rank_now"),
+        F.col("_b_r2").alias("r2_before"),
+        F.col("_n_r2").alias("r2_now"),
+        (F.col("_n_r2") - F.col("_b_r2")).alias("delta_r2"),
+        l2.alias("coef_l2_change"),
+        *deltas,
+    )

@@ -9,6 +9,9 @@ session's shared folder and return the table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattcast.operators import locations, models, readings, training, weather
@@ -303,6 +306,22 @@ def meter_models_clean(spark: SparkSession, base_dir: str, params: RunParams | N
     return models.model_table(training.model_identities(train), fits, FEATURES)
 
 
+def model_drift(
+    spark: SparkSession, base_dir: str, params: RunParams | None = None, days_between: int = 30
+) -> DataFrame:
+    """Per meter, change of the 52-feature fit and its test R^2 from an earlier run.
+
+    The earlier run is the same run with its as-of date ``days_between`` days
+    before; both runs read the whole tables.  Large changes flag meters whose
+    usage pattern moved (new occupant, new equipment) or whose fit is unstable.
+    """
+    p = params or RunParams()
+    earlier = replace(p, as_of=p.as_of - dt.timedelta(days=days_between))
+    now = _run(spark, base_dir, p)
+    before = _run(spark, base_dir, earlier)
+    return models.model_drift(before.scored_fits(), now.scored_fits(), FEATURES)
+
+
 def publish_models(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """The model table as one CSV file with header in a new folder, read back."""
     out = new_output_folder(spark, "models_csv")

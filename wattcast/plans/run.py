@@ -170,6 +170,11 @@ class ModelRun:
             "meter_number", "n_train", "n_test", "r2"
         )
 
+    def scored_fits(self) -> DataFrame:
+        """The 52-feature fits with their test R^2 (NULL without two test rows)."""
+        scores = models.r2_by_meter(self.forecasts).select("meter_number", "r2")
+        return self.meter_fits.join(scores, "meter_number", "left")
+
     def r2_two_feature(self) -> DataFrame:
         ev = models.evaluation(self.day_fits, self.forecasts_two_feature, extra=("intercept", *DAY_FEATURES))
         return ev.select("meter_number", "intercept", *DAY_FEATURES, "n_train", "n_test", "r2")
