@@ -133,8 +133,10 @@ def nearest_site(distances: DataFrame, ties: str = "all") -> DataFrame:
 def station_distances(stations: DataFrame) -> DataFrame:
     """Distance between every ordered pair of positioned stations.
 
-    The station table is a fixed, small reference table (one row per
-    station), so the pairing is a broadcast of that table onto itself.
+    Every pair is the result itself, so the pairing is a non-equi self-join
+    of the station table (one row per station).  No broadcast is forced:
+    Spark broadcasts the table while its size is under the broadcast
+    threshold and pairs partitions of it beyond that.
     """
     pos = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "site_id",
@@ -144,7 +146,7 @@ def station_distances(stations: DataFrame) -> DataFrame:
     a = pos.select(F.col("site_id").alias("site_a"), F.col("lat").alias("lat_a"), F.col("long").alias("long_a"))
     b = pos.select(F.col("site_id").alias("site_b"), F.col("lat").alias("lat_b"), F.col("long").alias("long_b"))
     # Each unordered pair once, then mirrored, so (a, b) and (b, a) are equal.
-    half = a.join(F.broadcast(b), F.col("site_a") < F.col("site_b")).select(
+    half = a.join(b, F.col("site_a") < F.col("site_b")).select(
         "site_a",
         "site_b",
         geodesic_miles(F.col("lat_a"), F.col("long_a"), F.col("lat_b"), F.col("long_b")).alias("distance"),
