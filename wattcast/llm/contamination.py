@@ -20,17 +20,17 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcast.llm.corpus import built_once, chunks, only, utf8
+from wattcast.llm.corpus import built_once, chunks, only, unused_name, utf8
 
 WINDOW_WORDS = 13
 #: Benchmark text in one automaton.  Each word lies in up to 13 windows, so an
 #: automaton has up to 13 nodes for each byte (about 50 bytes of memory each).
 BLOCK_BYTES = 250_000
-#: A document counts as contaminated from this share of words inside occurrences.
-CONTAMINATED_SHARE = 0.05
+#: A document counts as contaminated if one word in so many lies inside an occurrence.
+LEAST_HIT_OF = 20
 
 _SPANS = "array<struct<item_id:bigint,first_word:bigint,last_word:bigint,start:bigint,end:bigint>>"
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -161,7 +161,7 @@ def find_benchmark_passages(
     return found.withColumnRenamed("id", id_column)
 
 
-def words_inside(spans: str) -> F.Column:
+def words_inside(spans: str) -> Column:
     """Number of distinct words inside any of the ``spans``."""
     runs = F.transform(spans, lambda s: F.sequence(s["first_word"], s["last_word"]))
     return F.size(F.array_distinct(F.flatten(runs))).cast("bigint")
@@ -177,11 +177,20 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
             "doc_id", "n_words", "n_hit",
             F.size("items").cast("bigint").alias("n_items"),
             F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
-            is_contaminated("n_hit", "n_words").alias("contaminated"),
+            is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
         )
     )
 
 
-def is_contaminated(n_hit: str, n_words: str) -> F.Column:
+def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     """At least one word in twenty lies inside a benchmark passage."""
-    return (F.col(n_hit) > 0) & (F.col(n_hit) * int(1 / CONTAMINATED_SHARE) >= F.col(n_words))
+    return (n_hit > 0) & (n_hit * LEAST_HIT_OF >= n_words)
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, text_column: str = "text") -> DataFrame:
+    """``documents`` without those that are contaminated; all rows with the same text are judged alike."""
+    key = unused_name(documents, "text_hash")
+    hashed = documents.withColumn(key, F.xxhash64(text_column))
+    found = find_benchmark_passages(hashed, benchmark, id_column=key, text_column=text_column)
+    contaminated = found.where(is_contaminated(words_inside("spans"), F.col("n_words"))).select(key).distinct()
+    return hashed.join(contaminated, key, "left_anti").select(*[hashed[f"`{c}`"] for c in documents.columns])
