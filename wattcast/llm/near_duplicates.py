@@ -22,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.llm.components import connected_components, written
@@ -33,6 +34,8 @@ SIMILARITY_PERCENT = 80
 #: Hash slots whose counts order shingles from rare to frequent (a matter of speed only).
 SLOT_BITS = 22
 _SLOT_RANGES = 64
+#: Text whose first shingles are matched in one task.
+PART_BYTES = 50_000_000
 #: Shingles in one tile (8 bytes each).
 TILE_SHINGLES = 2_000_000
 _SIGNATURE_FILL = 2
@@ -59,16 +62,18 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held, n = [], 0
     if held:
         total += np.bincount(np.concatenate(held), minlength=len(total)).astype(np.uint32)
+    # Most counts of one task are small, so they take few bits each; larger ones are all frequent.
+    counts = np.split(np.minimum(total, 255).astype(np.uint8), _SLOT_RANGES)
     yield pa.RecordBatch.from_pydict({
         "part": pa.array(range(_SLOT_RANGES), pa.int32()),
-        "counts": pa.array([x.tobytes() for x in np.split(total, _SLOT_RANGES)], pa.binary())})
+        "counts": pa.array([zstandard.compress(x.tobytes(), 1) for x in counts], pa.binary())})
 
 
 def _add_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros((1 << SLOT_BITS) // _SLOT_RANGES, np.uint64)
     for batch in batches:
         for counts in batch.column("counts"):
-            total += np.frombuffer(counts.as_py(), np.uint32)
+            total += np.frombuffer(zstandard.decompress(counts.as_py()), np.uint8)
     levels = np.ceil(np.log2(total + 1.0)).astype(np.uint8)
     yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([levels.tobytes()], pa.binary())})
 
@@ -102,40 +107,69 @@ def _first_shingles(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1
 
 
-def _lists(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
-    order = np.argsort(rows, kind="stable")
-    offsets = np.searchsorted(rows[order], np.arange(n_rows + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[order].view(np.int64)))
+_DESCRIBED = "n bigint, node bigint, part bigint, shingles binary, nodes binary, counts binary"
 
 
-def _described(levels, percent: int):
-    """Per document: size and number of its set, the first shingles it is first to hold in the
-    batch (``shingles``), and the sets that hold its other first shingles (``links``)."""
+def _described(levels, percent: int, parts: int):
+    """Per document, the size and number of its set.  Per part of the shingles and batch of
+    documents, the first shingles of sets, each with the first set of the batch that holds
+    it.  Sets that share one within the batch come as pairs of nodes, in part -1."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, firsts, seen = [], [], [], set()
+            sizes, nodes, firsts = [], [], [np.zeros(0, np.uint64)]
             for hashes in _document_shingles(batch.column("text")):
                 shingles = ordered_set(hashes, levels.value)
                 sizes.append(len(shingles))
                 nodes.append(_set_number(shingles) if len(shingles) else None)
-                new = len(shingles) and nodes[-1] not in seen
-                firsts.append(shingles[:_first_shingles(len(shingles), percent)] if new else shingles[:0])
-                seen.add(nodes[-1])
-            n = len(sizes)
-            rows = np.repeat(np.arange(n), [len(x) for x in firsts])
-            values, first, which = np.unique(
-                np.concatenate([np.zeros(0, np.uint64), *firsts]), return_index=True, return_inverse=True)
-            holder = rows[first][which]
-            pairs = np.unique(np.stack([rows, holder])[:, rows != holder], axis=1)
+                firsts.append(shingles[:_first_shingles(len(shingles), percent)] if len(shingles) else shingles)
             numbers = np.array([x or 0 for x in nodes], np.int64)
-            yield pa.RecordBatch.from_pydict({
-                "id": batch.column("id"), "text_hash": batch.column("text_hash"), "n": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                "shingles": _lists(values, rows[first], n), "links": _lists(numbers[pairs[1]], pairs[0], n)})
+            rows = np.repeat(np.arange(len(numbers)), [len(x) for x in firsts[1:]])
+            shingles, first, which = np.unique(np.concatenate(firsts), return_index=True, return_inverse=True)
+            pairs = np.stack([numbers[rows], numbers[rows[first][which]]])
+            pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
+            # A part number and a 32-bit remainder stand for each shingle; a chance meeting only costs a comparison.
+            places, holders = mixed(shingles), rows[first]
+            part = ((places >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+            packed = [(-1, b"", pairs.tobytes(), b"")]
+            order = np.lexsort((holders, part))
+            for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                if len(own):
+                    new = np.flatnonzero(np.append(True, np.diff(holders[own]) != 0))
+                    packed.append((int(part[own[0]]), (places[own] & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes(),
+                                   numbers[holders[own[new]]].tobytes(), np.diff(np.append(new, len(own))).astype("<u4").tobytes()))
+            none, filler = [None] * len(numbers), [None] * len(packed)
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            columns = [sizes + filler, nodes + filler, *(none + list(c) for c in zip(*packed))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([batch.column(c), pa.nulls(len(packed), batch.column(c).type)]) for c in ("id", "text_hash")]
+                + [pa.array(c, k) for c, k in zip(columns, kinds)],
+                ["id", "text_hash", "n", "node", "part", "shingles", "nodes", "counts"])
 
     return describe
 
 
+def _links_of(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for nodes in batch.column("nodes"):
+            yield _links_of(*np.frombuffer(nodes.as_py(), np.int64).reshape(2, -1))
+
+
+def _links_across(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the sets of different batches that share a first shingle of this part to the first of them."""
+    columns = zip(*(b.select(["shingles", "nodes", "counts"]).columns for b in batches))
+    shingles, nodes, counts = (
+        np.frombuffer(b"".join(x for c in column for x in c.to_pylist()), kind) for column, kind in zip(columns, ("<u4", np.int64, "<u4")))
+    nodes = np.repeat(nodes, counts)
+    _, first, which = np.unique(shingles, return_index=True, return_inverse=True)
+    holder = nodes[first][which]
+    yield _links_of(*np.unique(np.stack([nodes, holder])[:, nodes != holder], axis=1))
+
+
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One bitmap per set, wide enough that the largest fills half of it at most (within a bound)."""
     largest = max(map(len, sets))
@@ -203,15 +237,15 @@ def _linked(percent: int):
 
 
 def _with_shingles(levels):
-    """Read the sets of candidate documents again; a repeated id with another text is left out."""
+    """The sets of candidate documents; a repeated id with another text is left out."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [ordered_set(x, levels.value) for x in _document_shingles(batch.column("text"))]
-            same = pa.array([len(s) > 0 and _set_number(s) == node for s, node in zip(sets, batch.column("node").to_pylist())])
+            same = pa.array([len(s) > 0 and _set_number(s) == node for s, node in zip(sets, batch.column("node").to_pylist())], pa.bool_())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("node", "cluster", "n")), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["node", "cluster", "n", "shingles"]).filter(same)
+                [*(batch.column(c) for c in ("tile", "cluster", "label")), pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["tile", "cluster", "label", "shingles"]).filter(same)
 
     return read
 
@@ -220,74 +254,67 @@ def _pieces(total: str, limit: int) -> Column:
     return F.ceil(F.col(total) / limit).cast("bigint")
 
 
-def _candidates(described: DataFrame) -> DataFrame:
-    """(node, cluster): sets tied, directly or not, by a shared first shingle."""
-    held = described.select(F.explode("shingles").alias("shingle"), "node")
-    # A shingle has one row per batch of documents at most.
-    across = held.withColumn("first", F.min("node").over(Window.partitionBy("shingle"))).select("node", "first")
-    within = described.select("node", F.explode("links").alias("first"))
-    return connected_components(across.where("node != first").union(within)).toDF("node", "cluster")
+def _each(pieces: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(pieces) - 1))
+
 
+def _and_neighbours(band: str) -> Column:
+    return F.explode(F.array(*[F.col(band) + i for i in (-1, 0, 1)]))
 
-def _tile_links(tiles: DataFrame, percent: int) -> DataFrame:
-    return tiles.select("tile", "cluster", "label", "shingles").groupBy("tile").applyInArrow(_linked(percent), "a bigint, b bigint")
 
+def _set_links(texts: DataFrame, members: DataFrame, levels, percent: int, tile_shingles: int) -> DataFrame:
+    """(node, root) of the groups of linked sets among ``members`` (node, cluster, id, n)."""
 
-def _set_links(members: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
-    """(node, root) of the groups of linked sets among ``members`` (node, cluster, n, shingles)."""
-    band = F.floor(F.log(F.col("n")) / math.log(100 / percent)).cast("int")
-    members = written(members.withColumn("band", band), "candidate-sets")
+    def tile_links(tiles: DataFrame) -> DataFrame:
+        # Few documents are candidates as a rule; Spark sends their list to the texts if it is small.
+        tiles = written(tiles.select("tile", "cluster", "label", "node", "id"), "tiles")
+        return written(
+            texts.join(tiles, "id").select("tile", "cluster", "label", "node", "text")
+            .mapInArrow(_with_shingles(levels), "tile bigint, cluster bigint, label bigint, shingles binary")
+            .groupBy("tile").applyInArrow(_linked(percent), "a bigint, b bigint"), "set-links")
+
+    members = written(members.withColumn("band", F.floor(F.log(F.col("n")) / math.log(100 / percent)).cast("int")), "candidates")
     total = members.agg(F.sum("n")).first()[0] or 0
-    clusters = members.groupBy("cluster").agg(F.sum("n").alias("cluster_n"))
-    cells = (
-        members.groupBy("cluster", "band").agg(F.sum("n").alias("band_n"))
-        .join(clusters.where(F.col("cluster_n") > tile_shingles), "cluster")
-        .select("cluster", "band", _pieces("band_n", tile_shingles // 2).alias("pieces"))
-    )
-    placed = members.join(cells, ["cluster", "band"], "left").withColumn(
-        "piece", F.pmod(F.xxhash64("node"), F.col("pieces")))
+    clusters = members.groupBy("cluster").agg(F.sum("n").alias("cluster_n")).where(F.col("cluster_n") > tile_shingles)
+    cells = written(
+        members.join(clusters, "cluster").groupBy("cluster", "band").agg(F.sum("n").alias("band_n"))
+        .select("cluster", "band", _pieces("band_n", tile_shingles // 2).alias("pieces")), "cells")
+    placed = members.join(cells, ["cluster", "band"], "left").withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")))
+    large = F.xxhash64("cluster", "band", "piece")
     small = F.pmod(F.xxhash64("cluster"), F.lit(total // tile_shingles * 2 + 1))
+    tiles = placed.withColumn("tile", F.when(F.col("pieces").isNull(), small).otherwise(large)).withColumn("label", F.col("node"))
+    if cells.isEmpty():
+        return connected_components(tile_links(tiles))
+
     # One set of each band goes to all tiles of its own and the neighbouring bands, to tie them together.
     hubs = (
-        placed.where("pieces is not null").groupBy("cluster", "band").agg(F.min("node").alias("node"))
-        .join(members.select("node", "shingles"), "node")
-        .withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
-        .join(cells, ["cluster", "band"])
-        .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)))
+        placed.where("pieces is not null").groupBy("cluster", "band").agg(F.min_by(F.struct("id", "node"), "node").alias("hub"))
+        .withColumn("band", _and_neighbours("band")).join(cells, ["cluster", "band"]).withColumn("piece", _each("pieces"))
+        .select("cluster", "hub.*", large.alias("tile")).withColumn("label", F.col("node"))
     )
-    large = F.xxhash64("cluster", "band", "piece")
-    columns = ("cluster", F.col("node").alias("label"), "shingles")
-    first = written(_tile_links(
-        placed.select(F.when(F.col("pieces").isNull(), small).otherwise(large).alias("tile"), *columns)
-        .union(hubs.select(large.alias("tile"), *columns)), percent), "set-links")
-    if cells.isEmpty():
-        return connected_components(first)
+    first = tile_links(tiles.unionByName(hubs, allowMissingColumns=True))
 
-    # Large clusters: sets outside the main group still have to meet the other tiles.
-    groups = connected_components(first)
-    labelled = placed.where("pieces is not null").join(groups, "node", "left").withColumn("label", F.coalesce("root", "node"))
+    # Sets of large clusters outside the main group still have to meet the other tiles.
+    labelled = written(
+        placed.where("pieces is not null").join(connected_components(first), "node", "left")
+        .withColumn("label", F.coalesce("root", "node")), "labelled")
     main = labelled.groupBy("cluster", "label").count().groupBy("cluster").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"))
-    rest = labelled.join(main, "cluster").where("label != main")
-    rest_cells = rest.groupBy("cluster", "band").agg(F.sum("n").alias("rest_n")).select(
-        "cluster", "band", _pieces("rest_n", tile_shingles // 2).alias("rest_pieces"))
+    rest = labelled.join(main, "cluster").where("label != main").drop("pieces", "piece").withColumnRenamed("band", "rest_band")
     meetings = (
-        rest_cells.withColumn("rest_band", F.col("band"))
-        .withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
-        .withColumn("rest_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("rest_pieces") - 1)))
+        rest.groupBy("cluster", "rest_band").agg(F.sum("n").alias("rest_n"))
+        .withColumn("rest_pieces", _pieces("rest_n", tile_shingles // 2)).withColumn("rest_piece", _each("rest_pieces"))
+        .withColumn("band", _and_neighbours("rest_band")).drop("rest_n")
     )
-    pair = F.xxhash64("cluster", "band", "piece", "rest_band", "rest_piece").alias("tile")
-    columns = (pair, "cluster", "label", "shingles")
-    everyone = labelled.join(meetings, ["cluster", "band"]).select(*columns)
+    pair = F.xxhash64("cluster", "band", "piece", "rest_band", "rest_piece")
+    everyone = labelled.join(meetings, ["cluster", "band"]).withColumn("tile", pair)
     outside = (
-        rest.drop("pieces", "piece").withColumnRenamed("band", "rest_band")
-        .join(meetings, ["cluster", "rest_band"])
+        rest.join(meetings, ["cluster", "rest_band"])
         .where(F.pmod(F.xxhash64("node"), F.col("rest_pieces")) == F.col("rest_piece"))
-        .join(cells, ["cluster", "band"])
-        .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)))
-        .select(*columns)
+        .join(cells, ["cluster", "band"]).withColumn("piece", _each("pieces")).withColumn("tile", pair)
     )
-    return connected_components(first.union(_tile_links(everyone.union(outside), percent)))
+    columns = ("tile", "cluster", "label", "node", "id")
+    return connected_components(first.union(tile_links(everyone.select(*columns).union(outside.select(*columns)))))
 
 
 def near_duplicate_groups(
@@ -311,14 +338,16 @@ def near_duplicate_groups(
     texts = only(documents, id=id_column, text=text_column).select("id", F.xxhash64("text").alias("text_hash"), utf8("text").alias("text"))
     kind = dict(documents.dtypes)[id_column]
     levels = spark.sparkContext.broadcast(shingle_levels(texts))
-    described = written(texts.mapInArrow(
-        _described(levels, similarity_percent),
-        f"id {kind}, text_hash bigint, n bigint, node bigint, shingles array<bigint>, links array<bigint>"), "shingle-sets")
+    parts = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_BYTES + 1
+    found = written(texts.mapInArrow(_described(levels, similarity_percent, parts), f"id {kind}, text_hash bigint, {_DESCRIBED}"), "shingle-sets")
+    described = found.where("part is null")
+    links = (
+        found.where("part >= 0").select("part", "shingles", "nodes", "counts").groupBy("part").applyInArrow(_links_across, "a bigint, b bigint")
+        .union(found.where("part < 0").select("nodes").mapInArrow(_links_within, "a bigint, b bigint"))
+    )
     ids = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    wanted = _candidates(described).join(ids.where("id is not null"), "node")
-    members = texts.join(wanted, "id").select("node", "cluster", "n", "text").mapInArrow(
-        _with_shingles(levels), "node bigint, cluster bigint, n bigint, shingles binary").dropDuplicates(["node"])
-    roots = ids.select("node", "id").join(_set_links(members, similarity_percent, tile_shingles), "node", "left").select(
+    members = connected_components(links).toDF("node", "cluster").join(ids.where("id is not null"), "node")
+    roots = ids.select("node", "id").join(_set_links(texts, members, levels, similarity_percent, tile_shingles), "node", "left").select(
         "node", "id", F.coalesce("root", "node").alias("group"))
     groups = roots.join(roots.groupBy("group").agg(F.min("id").alias("component_id")), "group")
     return described.select("id", "text_hash", "n", "node").join(groups.drop("id"), "node", "left").select(

@@ -297,11 +297,11 @@ def _repeated_spans(texts: DataFrame, window: int, part_bytes: int) -> DataFrame
     parts = total // part_bytes + 1
     long = texts.where("id is not null").where(F.length("text") >= window)
     anchors = written(long.mapInArrow(_list_anchors(window, parts), _PACKED), "anchors")
-    shared = (
+    # Written first, so that Spark knows its size and need not move the texts for a short list.
+    shared = written(
         anchors.where("part < 0").mapInArrow(_shared_in_batch, _SHARED)
         .union(anchors.where("part >= 0").groupBy("part").applyInArrow(_shared_across, _SHARED))
-        .groupBy("id", "number").agg(F.collect_list("places").alias("places"))
-    )
+        .groupBy("id", "number").agg(F.collect_list("places").alias("places")), "shared-anchors")
     passages = written(long.join(shared, ["id", "number"]).mapInArrow(_cut_passages(window, parts), _PASSAGES), "passages")
     size = passages.where("tile is not null").agg(F.sum(F.length("passage"))).first()[0] or 0
     tile = F.pmod(F.xxhash64("tile"), F.lit(size * 10 // part_bytes + 1)).alias("tile")
@@ -335,7 +335,7 @@ def remove_repeated_passages(
     take from each other.
     """
     texts = _texts(documents, id_column, text_column)
-    return _without_spans(texts, _repeated_spans(texts, window, part_bytes), "left").withColumnRenamed("id", id_column)
+    return _without_spans(texts, written(_repeated_spans(texts, window, part_bytes), "spans"), "left").withColumnRenamed("id", id_column)
 
 
 def without_repeated_passages(
