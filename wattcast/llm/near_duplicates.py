@@ -32,12 +32,14 @@ from wattcast.llm.wordhash import mixed, shingle_hashes, text_groups
 
 SIMILARITY_PERCENT = 80
 #: Hash slots whose counts order shingles from rare to frequent (a matter of speed only).
-SLOT_BITS = 22
-_SLOT_RANGES = 64
+SLOT_BITS = 24
+_SLOT_RANGES = 256
 #: Text whose first shingles are matched in one task.
 PART_BYTES = 50_000_000
 #: Shingles in one tile (8 bytes each).
 TILE_SHINGLES = 2_000_000
+#: Documents whose sets a Python worker holds before passing them on.
+_ROWS_AT_ONCE = 500
 _SIGNATURE_FILL = 2
 _MAX_SIGNATURE_WORDS = 512
 
@@ -48,22 +50,28 @@ def _document_shingles(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, held, n = np.zeros(1 << SLOT_BITS, np.uint32), [], 0
+    total, held, n = np.zeros(1 << SLOT_BITS, np.uint8), [], 0
+
+    def add() -> None:
+        slots, times = np.unique(np.concatenate(held), return_counts=True)
+        total[slots] = np.minimum(total[slots] + times, 255)
+        held.clear()
+
     for batch in batches:
         for hashes in _document_shingles(batch.column(0)):
             held.append(_slots(hashes))
             n += len(hashes)
-            if n > 1 << SLOT_BITS:
-                total += np.bincount(np.concatenate(held), minlength=len(total)).astype(np.uint32)
-                held, n = [], 0
+            if n > 1 << 20:
+                add()
+                n = 0
     if held:
-        total += np.bincount(np.concatenate(held), minlength=len(total)).astype(np.uint32)
+        add()
     # Most counts of one task are small, so they take few bits each; larger ones are all frequent.
-    counts = np.split(np.minimum(total, 255).astype(np.uint8), _SLOT_RANGES)
+    counts = np.split(total, _SLOT_RANGES)
     yield pa.RecordBatch.from_pydict({
         "part": pa.array(range(_SLOT_RANGES), pa.int32()),
         "counts": pa.array([zstandard.compress(x.tobytes(), 1) for x in counts], pa.binary())})
@@ -79,7 +87,7 @@ def _add_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def shingle_levels(documents: DataFrame) -> np.ndarray:
-    """How frequent the shingles of each hash slot are, as powers of two (4 MB for any input)."""
+    """How frequent the shingles of each hash slot are, as powers of two (16 MB for any input)."""
     parts = (
         documents.select("text").mapInArrow(_count_slots, "part int, counts binary")
         .groupBy("part").applyInArrow(_add_counts, "part int, levels binary").collect()
@@ -174,10 +182,12 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One bitmap per set, wide enough that the largest fills half of it at most (within a bound)."""
     largest = max(map(len, sets))
     words = min(_MAX_SIGNATURE_WORDS, 1 << max(2, math.ceil(math.log2(_SIGNATURE_FILL * largest / 64 + 1))))
-    bits = np.zeros((len(sets), words * 64), bool)
-    for row, shingles in zip(bits, sets):
-        row[(mixed(shingles) % np.uint64(words * 64)).astype(np.int64)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+    marks = np.empty((len(sets), words), np.uint64)
+    for row, shingles in zip(marks, sets):
+        bits = np.zeros(words * 64, bool)
+        bits[(mixed(shingles) % np.uint64(words * 64)).astype(np.int64)] = True
+        row[:] = np.packbits(bits).view(np.uint64)
+    return marks
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -240,7 +250,7 @@ def _with_shingles(levels):
     """The sets of candidate documents; a repeated id with another text is left out."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS_AT_ONCE) for b in batches for i in range(0, len(b), _ROWS_AT_ONCE)):
             sets = [ordered_set(x, levels.value) for x in _document_shingles(batch.column("text"))]
             same = pa.array([len(s) > 0 and _set_number(s) == node for s, node in zip(sets, batch.column("node").to_pylist())], pa.bool_())
             yield pa.RecordBatch.from_arrays(
