@@ -15,7 +15,7 @@ A batch of documents sends each passage once, however many of them hold it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -158,6 +158,17 @@ def _shared_across(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 _PASSAGES = "tile bigint, id bigint, number bigint, start bigint, end bigint, passage binary"
 
 
+def united(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Maximal runs covered by overlapping or touching spans."""
+    runs: list[list[int]] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    return runs
+
+
 def _cut_passages(window: int, parts: int):
     """Text around shared anchors, each passage of a batch once; for its later holders
     in the batch, the bytes to remove (without a tile)."""
@@ -176,11 +187,15 @@ def _cut_passages(window: int, parts: int):
                         start, end = int(starts[r]), int(starts[r] + lengths[r] + window - 1)
                         passages.setdefault(data[start:end].tobytes(), []).append(
                             (ids[first + i], numbers[first + i], start - int(offsets[i]), int(places[r])))
-            rows = []
+            rows, later = [], {}
             for passage, held in passages.items():
                 earliest = min(held)[0]
-                rows += [(place if i == earliest else None, i, n, start, start + len(passage), passage if i == earliest else None)
-                         for i, n, start, place in held]
+                for i, n, start, place in held:
+                    if i == earliest:
+                        rows.append((place, i, n, start, start + len(passage), passage))
+                    else:
+                        later.setdefault((i, n), []).append((start, start + len(passage)))
+            rows += [(None, *document, a, b, None) for document, spans in later.items() for a, b in united(spans)]
             yield _table(rows, ["tile", "id", "number", "start", "end", "passage"], [*[pa.int64()] * 5, pa.binary()])
 
     return cut
@@ -256,9 +271,11 @@ def _compare_passages(window: int):
             earliest[passage] = min(i, earliest.get(passage, i))
         passages = list(earliest)
         holders = dict(zip(passages, earliest_holders(passages, np.array([earliest[p] for p in passages], np.int64), window)))
-        spans = [(i, n, start + a, start + b + window - 1)
-                 for passage, i, n, start in rows for a, b in _runs(holders[passage] < i).tolist()]
-        yield _table(spans, ["id", "number", "start", "end"], [pa.int64()] * 4)
+        found: dict[tuple, list] = {}
+        for passage, i, n, start in rows:
+            for a, b in _runs(holders[passage] < i).tolist():
+                found.setdefault((i, n), []).append((start + a, start + b + window - 1))
+        yield _table([(*document, a, b) for document, spans in found.items() for a, b in united(spans)], ["id", "number", "start", "end"], [pa.int64()] * 4)
 
     return compare
 
@@ -268,12 +285,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, removed = [], []
         for text, spans in zip(batch.column("text"), batch.column("spans")):
             text, spans = text.as_py(), spans.as_py() or ()
-            union: list[list[int]] = []
-            for span in sorted((s["start"], s["end"]) for s in spans):
-                if union and span[0] <= union[-1][1]:
-                    union[-1][1] = max(union[-1][1], span[1])
-                else:
-                    union.append(list(span))
+            union = united((s["start"], s["end"]) for s in spans)
             at = 0
             pieces = []
             for start, end in union:
@@ -296,6 +308,15 @@ def _repeated_spans(texts: DataFrame, window: int, part_bytes: int) -> DataFrame
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = total // part_bytes + 1
     long = texts.where("id is not null").where(F.length("text") >= window)
+    # Later copies of a whole text lose all of it; only its first holder needs a closer look.
+    digest = ("number", F.length("text").alias("size"), F.hash("text").alias("check"))
+    copied = written(
+        long.select("id", *digest).groupBy("number", "size", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        .where("first < last").drop("last"), "copied-texts")
+    copies = long.select("id", *digest).join(copied, ["number", "size", "check"]).where("id > first").select(
+        "id", "number", F.lit(0).cast("bigint").alias("start"), F.col("size").cast("bigint").alias("end"))
+    long = long.join(copied.withColumnRenamed("number", "same"), (F.col("number") == F.col("same")) & (F.length("text") == F.col("size"))
+                     & (F.hash("text") == F.col("check")) & (F.col("id") > F.col("first")), "left_anti")
     anchors = written(long.mapInArrow(_list_anchors(window, parts), _PACKED), "anchors")
     # Written first, so that Spark knows its size and need not move the texts for a short list.
     shared = written(
@@ -308,7 +329,7 @@ def _repeated_spans(texts: DataFrame, window: int, part_bytes: int) -> DataFrame
     later = passages.where("tile is null").select("id", "number", "start", "end")
     compared = passages.where("tile is not null").withColumn("tile", tile).groupBy("tile").applyInArrow(
         _compare_passages(window), "id bigint, number bigint, start bigint, end bigint")
-    return compared.union(later).distinct().groupBy("id", "number").agg(
+    return compared.union(later).union(copies).distinct().groupBy("id", "number").agg(
         F.collect_list(F.struct("start", "end")).cast(_SPAN).alias("spans"))
 
 
