@@ -114,18 +114,17 @@ def nearest_site(distances: DataFrame, ties: str = "all") -> DataFrame:
     keeps one, the smallest site code.  Rows with a NULL key or distance
     never win.
     """
-    w = Window.partitionBy("account_id", "meter_number").orderBy(F.col("distance").asc(), F.col("airport").asc())
+    w = Window.partitionBy("account_id", "meter_number").orderBy(F.col("distance").asc_nulls_last(), F.col("airport").asc())
     rank = F.rank() if ties == "all" else F.row_number()
     if ties == "all":
-        w = Window.partitionBy("account_id", "meter_number").orderBy(F.col("distance").asc())
+        w = Window.partitionBy("account_id", "meter_number").orderBy(F.col("distance").asc_nulls_last())
     elif ties != "first":
         raise ValueError("ties must be 'all' or 'first'")
+    # Distances are tested after ranking: a filter before it would compute each of them a second time.
     return (
-        distances.where(
-            F.col("account_id").isNotNull() & F.col("meter_number").isNotNull() & F.col("distance").isNotNull()
-        )
+        distances.where(F.col("account_id").isNotNull() & F.col("meter_number").isNotNull())
         .withColumn("_rank", rank.over(w))
-        .where(F.col("_rank") == 1)
+        .where((F.col("_rank") == 1) & F.col("distance").isNotNull())
         .select("account_id", "meter_number", "airport", "distance")
     )
 

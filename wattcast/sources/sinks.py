@@ -12,11 +12,14 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     The folder must not exist: the write fails and leaves an existing folder
     untouched.  ``repartition(1)`` (not ``coalesce(1)``) keeps everything
     before the final exchange parallel; only the file writing is one task.
+    Spaces around a value are part of it and stay.
     """
     (
         df.repartition(1)
         .write.mode("errorifexists")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

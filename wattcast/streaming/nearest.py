@@ -93,13 +93,8 @@ def merge_premises(
     new_locs = new_locs.checkpoint(eager=True)
     new_meters = new_meters.checkpoint(eager=True)
 
-    merge_into(spark, loc_path, LOCATION_SCHEMA, LOCATION_SCHEMA.names, new_locs,
-               _distinct_union(LOCATION_SCHEMA.names), buckets)
-    merge_into(spark, meter_path, METER_SCHEMA, ("meter_number",), new_meters,
-               _distinct_union(("meter_number",)), buckets)
-
-    all_locs = target_rows(spark, loc_path, LOCATION_SCHEMA)
-    all_meters = target_rows(spark, meter_path, METER_SCHEMA)
+    all_locs = known_locs.unionByName(new_locs)
+    all_meters = known_meters.unionByName(new_meters)
     affected = (
         new_locs.select(*KEYS)
         .unionByName(all_locs.join(new_meters, "meter_number", "left_semi").select(*KEYS))
@@ -112,6 +107,11 @@ def merge_premises(
     fresh = locations.nearest_site(locations.pair_distance(affected_locs, sites, site_ids), ties="all")
     merge_into(spark, near_path, NEAREST_SCHEMA, KEYS, affected,
                replace_key_rows(KEYS, fresh), buckets)
+    # The state comes last: after a stop before here, the rerun finds the same rows new.
+    merge_into(spark, loc_path, LOCATION_SCHEMA, LOCATION_SCHEMA.names, new_locs,
+               _distinct_union(LOCATION_SCHEMA.names), buckets)
+    merge_into(spark, meter_path, METER_SCHEMA, ("meter_number",), new_meters,
+               _distinct_union(("meter_number",)), buckets)
 
 
 def nearest_table(spark: SparkSession, root: str) -> DataFrame:
