@@ -62,19 +62,21 @@ class Compressor:
             dictionary.precompute_compress(level=_LEVEL)
             self.compressors.append(zstandard.ZstdCompressor(
                 dict_data=dictionary, write_content_size=False, write_checksum=False, write_dict_id=False))
+        # How repetitive a text is must not depend on whether a dictionary happens to hold it.
+        self.compressors.append(zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False, write_checksum=False))
 
-    def sizes(self, text: bytes) -> tuple[int, int, int]:
-        """Compressed with the good and with the bad dictionary, and as it is."""
+    def sizes(self, text: bytes) -> tuple[int, int, int, int]:
+        """Compressed with the good, the bad and no dictionary, and as it is."""
         blocks = [text[i:i + BLOCK_BYTES] for i in range(0, len(text), BLOCK_BYTES)] or [b""]
-        good, bad = (sum(len(c.compress(b)) for b in blocks) for c in self.compressors)
-        return good, bad, len(text)
+        good, bad, alone = (sum(len(c.compress(b)) for b in blocks) for c in self.compressors)
+        return good, bad, alone, len(text)
 
 
 def features(sizes: np.ndarray) -> np.ndarray:
-    """What the calibration sees of (good, bad, plain) sizes: difference, shrinkage and length."""
-    good, bad, plain = sizes.astype(float).T
+    """What the calibration sees of (good, bad, alone, plain) sizes: difference, shrinkage and length."""
+    good, bad, alone, plain = sizes.astype(float).T
     difference = (bad - good) / (bad + good)
-    shrinkage = np.log((good + 1) / (plain + 1))
+    shrinkage = np.log((alone + 1) / (plain + 1))
     return np.stack([np.clip(difference, -0.05, 0.05), difference, np.maximum(shrinkage, -2.5), shrinkage, 1 / np.sqrt(plain + 20)], axis=1)
 
 
@@ -83,7 +85,8 @@ def calibrate(sizes: np.ndarray, good: np.ndarray, passes: int = 50, penalty: fl
     x = features(sizes)
     centre, scale = x.mean(0), x.std(0) + 1e-9
     x = np.column_stack([(x - centre) / scale, np.ones(len(x))])
-    shrink = penalty * len(x) * np.append(np.ones(x.shape[1] - 1), 1e-3)
+    # At least 1, so that a few well separated rows don't drive the weights apart.
+    shrink = max(1.0, penalty * len(x)) * np.append(np.ones(x.shape[1] - 1), 1e-3)
     weights = np.zeros(x.shape[1])
     for _ in range(passes):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
@@ -112,7 +115,7 @@ def quality_score(model: QualityModel) -> Callable[[str], Column]:
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
         compressor = built_once(key, lambda: Compressor(model))
-        x = features(np.array([compressor.sizes(t) for t in text]).reshape(-1, 3))
+        x = features(np.array([compressor.sizes(t) for t in text]).reshape(-1, 4))
         x = (x - np.array(model.centre)) / np.array(model.scale)
         z = x @ np.array(model.weights[:-1]) + model.weights[-1]
         return pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
@@ -156,5 +159,5 @@ def fit_quality_model(
         texts.join(F.broadcast(rest), "id").select("id", "good", _sizes_of(model)("text").alias("sizes"))
         .groupBy("id", "good").agg(F.min("sizes").alias("sizes")).orderBy("id").collect()
     )
-    sizes = np.array([r.sizes for r in rows] or [[1, 1, 0]])
+    sizes = np.array([r.sizes for r in rows] or [[1, 1, 1, 0]])
     return QualityModel(good, bad, *calibrate(sizes, np.array([r.good for r in rows] or [0.5], float)))

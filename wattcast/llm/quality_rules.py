@@ -9,6 +9,7 @@ functions; the only thing collected is one weight per bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -101,14 +102,13 @@ def ratio_weights(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKE
         .select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode_outer("buckets").alias("bucket"))
         .where("bucket is not null").groupBy("bucket").agg(F.count("*").alias("all"), F.sum("trusted").alias("trusted"))
     )
-    total = counts.agg(F.sum("all").alias("all_n"), F.sum("trusted").alias("trusted_n"))
-    # The corpus shares count as one n-gram a bucket, so that unseen buckets have bounded weights.
-    base = F.col("all") / F.col("all_n")
-    share = (F.col("trusted") + buckets * base) / (F.col("trusted_n") + buckets) / base
-    rows = counts.join(F.broadcast(total)).select("bucket", F.round(F.log(share), 4).alias("weight")).collect()
-    weights = [0.0] * buckets
+    rows = counts.collect()
+    every, trusted_n = sum(r["all"] for r in rows), sum(r["trusted"] for r in rows)
+    weights, prior = [0.0] * buckets, buckets / 100
     for row in rows:
-        weights[row.bucket] = row.weight
+        # The corpus shares count as a few n-grams, so that buckets without trusted ones have bounded weights.
+        base = row["all"] / every
+        weights[row["bucket"]] = round(math.log((row["trusted"] + prior * base) / (trusted_n + prior) / base), 4)
     return weights
 
 
