@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from wattcast.functions.calendar import calendar_flag_columns
 from wattcast.settings import LOOKBACK_DAYS, RESIDENTIAL_CLASS
 
+#: What a register reports when it is stuck.
+STUCK_USAGE = 99999
+
 
 def lookback_start(as_of: dt.date, lookback_days: int = LOOKBACK_DAYS) -> dt.date:
     return as_of - dt.timedelta(days=lookback_days)
@@ -43,6 +46,31 @@ def register_usage(
     )
 
 
+def register_anomalies(
+    reads: DataFrame,
+    as_of: dt.date,
+    lookback_days: int = LOOKBACK_DAYS,
+    account_class: str = RESIDENTIAL_CLASS,
+) -> DataFrame:
+    """Days of each meter with negative (rollover) or stuck-register usage.
+
+    One row per meter, date and kind, with the number of distinct reads; a later
+    corrected re-read doesn't clear a day, since the faulty read still enters the fits.
+    """
+    anomaly = F.when(F.col("usage") < 0, "negative").when(F.col("usage") == STUCK_USAGE, "stuck")
+    return (
+        reads.where(
+            (F.col("account_determination_code") == F.lit(account_class))
+            & F.col("meter_number").isNotNull()
+            & (F.col("meter_read_time") >= F.lit(lookback_start(as_of, lookback_days)))
+            & (F.col("meter_read_time") <= F.lit(as_of))
+            & ((F.col("usage") < 0) | (F.col("usage") == STUCK_USAGE))
+        )
+        .groupBy("meter_number", F.col("meter_read_time").alias("date"), anomaly.alias("anomaly"))
+        .agg(F.countDistinct("read_id").alias("n_reads"))
+    )
+
+
 def exact_dedup(reads: DataFrame) -> DataFrame:
     """One row per read_id; rows sharing a read_id are identical copies.
 

@@ -288,6 +288,12 @@ REFERENCE_SQL: dict[str, str] = {
 from usage group by meter_number having count(distinct account_id) >= 2""",
     "calendar_flags": _with(USAGE, HOLIDAYS) + f"""select opco, date, {_FLAGS.format(d='date', o='opco')}
 from (select distinct opco, read_time as date from usage)""",
+    "register_anomalies": """select meter_number, meter_read_time as date,
+       case when usage < 0 then 'negative' else 'stuck' end as anomaly, count(distinct read_id) as n_reads
+from meter_reads
+where account_determination_code = 'R' and meter_number is not null and (usage < 0 or usage = 99999)
+  and meter_read_time between date '2024-12-11' and date '2026-12-31'
+group by all""",
     "reads_exact_dedup": "select distinct * from meter_reads",
     "reads_quarantine": """select *, case when meter_number is null then 'meter_missing'
                  when usage is null then 'usage_missing' else 'multiplier_missing' end as reason

@@ -47,6 +47,12 @@ def multi_account_meters(spark: SparkSession, base_dir: str, params: RunParams |
     return readings.multi_account_meters(_run(spark, base_dir, params).usage)
 
 
+def register_anomalies(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Days with negative or stuck-register usage per residential meter."""
+    run = _run(spark, base_dir, params)
+    return readings.register_anomalies(read_table(spark, base_dir, "meter_reads"), run.params.as_of)
+
+
 def calendar_flags(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Weekend, holiday, storm-season and event flags per (opco, usage date)."""
     run = _run(spark, base_dir, params)
