@@ -146,3 +146,16 @@ def test_empty_tables(spark):
     assert repeated_passages.remove_repeated_passages(none).isEmpty()
     assert packing.pack_documents(none).isEmpty()
     assert quality_rules.apply_quality_rules(none, spark.createDataFrame([], "doc_id bigint, quality int")).isEmpty()
+
+
+def test_parity_bitmaps_let_all_similar_sets_pass():
+    random = np.random.default_rng(5)
+    sets = []
+    for size in (1, 5, 40, 400, 700):
+        whole = np.unique(random.integers(1, 1 << 60, size, np.uint64))
+        sets += [whole, whole[: -(-len(whole) * 4 // 5)], np.unique(random.integers(1, 1 << 60, size, np.uint64))]
+    side = (np.array([len(s) for s in sets]), np.arange(len(sets)), [near_duplicates.parity_bitmap(s) for s in sets])
+    passed = {(i, j) for i, found in near_duplicates.passing_pairs(side, side, 80) for j in found.tolist()}
+    similar = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets)
+               if i != j and 100 * near_duplicates.overlap(a, b) >= 80 * len(np.union1d(a, b))}
+    assert similar and similar <= passed

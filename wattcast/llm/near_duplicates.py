@@ -11,8 +11,9 @@
 
 Equal sets count as one node, and a batch of documents sends each shared shingle
 once, so copies are neither compared nor shuffled pair by pair.  A candidate
-group that exceeds a tile is first linked tile by tile; after that, only the
-documents outside its main group meet all other tiles.
+group that exceeds a tile is first linked tile by tile; after that, the documents
+outside its main group meet all others of similar size as parity bitmaps, and
+only pairs that pass are compared as sets.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ TILE_SHINGLES = 2_000_000
 _ROWS_AT_ONCE = 500
 _SIGNATURE_FILL = 2
 _MAX_SIGNATURE_WORDS = 512
+#: A tile of bitmaps holds so many times the shingles of a tile of sets.
+_BITMAP_TILES = 8
+_MARKED = ("cluster", "band", "node", "id", "n", "label", "outside")
 
 
 def _document_shingles(column: pa.Array) -> Iterator[np.ndarray]:
@@ -260,8 +264,68 @@ def _with_shingles(levels):
     return read
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each hash slot, set where an odd number of shingles falls; at least two bits a shingle."""
+    width = 1 << max(6, math.ceil(math.log2(2 * len(shingles))))
+    odd = np.bincount((mixed(shingles) % np.uint64(width)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.uint64)
+
+
+def folded(bitmap: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same shingles have at a smaller width."""
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, words), axis=0)
+
+
+def _with_bitmaps(levels):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, _ROWS_AT_ONCE) for b in batches for i in range(0, len(b), _ROWS_AT_ONCE)):
+            sets = [ordered_set(x, levels.value) for x in _document_shingles(batch.column("text"))]
+            same = pa.array([len(s) > 0 and _set_number(s) == node for s, node in zip(sets, batch.column("node").to_pylist())], pa.bool_())
+            bits = pa.array([parity_bitmap(s).tobytes() if len(s) else b"" for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in _MARKED), bits], [*_MARKED, "bits"]).filter(same)
+
+    return read
+
+
+def passing_pairs(asking: tuple[np.ndarray, ...], others: tuple[np.ndarray, ...], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each asking set, the others of another label that may be similar, as row numbers.
+
+    Both sides are (size, label, bitmap).  Each bit that differs stands for a
+    shingle that one side lacks, which bounds the overlap from above.
+    """
+    sizes, labels, bitmaps = others
+    order = np.argsort(sizes, kind="stable")
+    sizes, labels = sizes[order], labels[order]
+    words = min(len(b) for side in (asking, others) for b in side[2])
+    marks = np.stack([folded(bitmaps[i], words) for i in order])
+    for row, (size, label, bitmap) in enumerate(zip(*asking)):
+        start, end = np.searchsorted(sizes, -(-size * percent // 100)), np.searchsorted(sizes, size * 100 // percent, "right")
+        both = size + sizes[start:end]
+        most = (both - np.bitwise_count(marks[start:end] ^ folded(bitmap, words)).sum(1, dtype=np.int64)) // 2
+        yield row, order[start + np.flatnonzero(((100 + percent) * most >= percent * both) & (labels[start:end] != label))]
+
+
+def _passing(percent: int):
+    def compare(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        asks, nodes, sizes, labels = (tile.column(c).to_numpy() for c in ("asks", "node", "n", "label"))
+        bitmaps = [np.frombuffer(x.as_py(), np.uint64) for x in tile.column("bits")]
+        asking, others = np.flatnonzero(asks), np.flatnonzero(~asks)
+        if len(asking) and len(others):
+            sides = [(sizes[rows].astype(np.int64), labels[rows], [bitmaps[i] for i in rows]) for rows in (asking, others)]
+            for row, found in passing_pairs(*sides, percent):
+                if len(found):
+                    yield _links_of(np.full(len(found), nodes[asking[row]]), nodes[others[found]])
+
+    return compare
+
+
+def _pieces_of(total: Column, limit: int) -> Column:
+    return F.ceil(F.coalesce(total, F.lit(0)) / limit).cast("bigint")
+
+
 def _pieces(total: str, limit: int) -> Column:
-    return F.ceil(F.col(total) / limit).cast("bigint")
+    return _pieces_of(F.col(total), limit)
 
 
 def _each(pieces: str) -> Column:
@@ -304,27 +368,50 @@ def _set_links(texts: DataFrame, members: DataFrame, levels, percent: int, tile_
     )
     first = tile_links(tiles.unionByName(hubs, allowMissingColumns=True))
 
-    # Sets of large clusters outside the main group still have to meet the other tiles.
+    # Sets of large clusters outside the main group still have to meet all others of a similar size;
+    # they do so as bitmaps, and only pairs that these let pass are compared as sets.
     labelled = written(
         placed.where("pieces is not null").join(connected_components(first), "node", "left")
-        .withColumn("label", F.coalesce("root", "node")), "labelled")
+        .select("cluster", "band", "node", "id", "n", F.coalesce("root", "node").alias("label")), "labelled")
     main = labelled.groupBy("cluster", "label").count().groupBy("cluster").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"))
-    rest = labelled.join(main, "cluster").where("label != main").drop("pieces", "piece").withColumnRenamed("band", "rest_band")
-    meetings = (
-        rest.groupBy("cluster", "rest_band").agg(F.sum("n").alias("rest_n"))
-        .withColumn("rest_pieces", _pieces("rest_n", tile_shingles // 2)).withColumn("rest_piece", _each("rest_pieces"))
-        .withColumn("band", _and_neighbours("rest_band")).drop("rest_n")
+    marked = written(
+        texts.join(labelled.join(main, "cluster").withColumn("outside", F.col("label") != F.col("main")), "id")
+        .select(*_MARKED, "text").mapInArrow(
+            _with_bitmaps(levels), f"cluster bigint, band int, node bigint, id {dict(texts.dtypes)['id']}, n bigint, label bigint, outside boolean, bits binary"),
+        "bitmaps")
+    limit = tile_shingles * _BITMAP_TILES
+    sizes = written(marked.groupBy("cluster", "band").agg(
+        _pieces_of(F.sum("n"), limit).alias("pieces"), _pieces_of(F.sum(F.when(F.col("outside"), F.col("n"))), limit).alias("outside_pieces")), "bands")
+    tile = F.xxhash64("cluster", "band", "piece", "outside_band", "outside_piece").alias("tile")
+    piece = F.xxhash64("node")
+    others = (
+        marked.join(sizes.select("cluster", "band", "pieces"), ["cluster", "band"]).withColumn("piece", F.pmod(piece, F.col("pieces")))
+        .withColumn("outside_band", _and_neighbours("band"))
+        # Two sets outside the main group meet once.
+        .where("not outside or outside_band <= band")
+        .join(sizes.where("outside_pieces > 0").select("cluster", F.col("band").alias("outside_band"), "outside_pieces"), ["cluster", "outside_band"])
+        .withColumn("outside_piece", _each("outside_pieces")).select(tile, F.lit(False).alias("asks"), *_MARKED, "bits")
     )
-    pair = F.xxhash64("cluster", "band", "piece", "rest_band", "rest_piece")
-    everyone = labelled.join(meetings, ["cluster", "band"]).withColumn("tile", pair)
-    outside = (
-        rest.join(meetings, ["cluster", "rest_band"])
-        .where(F.pmod(F.xxhash64("node"), F.col("rest_pieces")) == F.col("rest_piece"))
-        .join(cells, ["cluster", "band"]).withColumn("piece", _each("pieces")).withColumn("tile", pair)
+    asking = (
+        marked.where("outside").withColumnRenamed("band", "outside_band")
+        .join(sizes.select("cluster", F.col("band").alias("outside_band"), "outside_pieces"), ["cluster", "outside_band"])
+        .withColumn("outside_piece", F.pmod(piece, F.col("outside_pieces"))).withColumn("band", _and_neighbours("outside_band"))
+        .join(sizes.select("cluster", "band", "pieces"), ["cluster", "band"]).withColumn("piece", _each("pieces"))
+        .select(tile, F.lit(True).alias("asks"), *_MARKED, "bits")
     )
-    columns = ("tile", "cluster", "label", "node", "id")
-    return connected_components(first.union(tile_links(everyone.select(*columns).union(outside.select(*columns)))))
+    pairs = written(others.union(asking).groupBy("tile").applyInArrow(_passing(percent), "a bigint, b bigint"), "passing-pairs")
+    sets = labelled.select("node", "id", "n", "label")
+    partners = pairs.join(sets.withColumnRenamed("node", "b"), "b").withColumn("node", F.col("b"))
+    stars = partners.groupBy("a").agg(_pieces_of(F.sum("n"), tile_shingles // 2).alias("pieces"))
+    around = partners.join(stars, "a").withColumn("cluster", F.xxhash64("a", F.pmod(piece, F.col("pieces"))))
+    centres = stars.join(sets.withColumnRenamed("node", "a"), "a").withColumn("node", F.col("a")).withColumn("piece", _each("pieces")).withColumn(
+        "cluster", F.xxhash64("a", "piece"))
+    columns = ("cluster", "label", "node", "id", "n")
+    met = written(around.select(*columns).union(centres.select(*columns)), "meetings")
+    total = met.agg(F.sum("n")).first()[0] or 0
+    second = tile_links(met.withColumn("tile", F.pmod(F.xxhash64("cluster"), F.lit(total // tile_shingles * 2 + 1))))
+    return connected_components(first.union(second))
 
 
 def near_duplicate_groups(
