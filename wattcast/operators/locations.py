@@ -11,6 +11,7 @@ a window over one (account, meter) -- no self-join, no second UDF evaluation.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -161,3 +162,15 @@ def meters_without_site(usage: DataFrame, nearest: DataFrame) -> DataFrame:
     counts = usage.groupBy("meter_number").agg(F.count("*").alias("n_reads"))
     sited = nearest.select("meter_number").distinct()
     return counts.join(sited, "meter_number", "left_anti").select("meter_number", "n_reads")
+
+
+def held_days(service_points: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each day from ``first`` to ``last`` on which an account holds a meter, once, with the smallest company code."""
+    start = F.greatest("move_in_date", F.lit(first))
+    end = F.least(F.coalesce("move_out_date", F.lit(last)), F.lit(last))
+    return (
+        service_points.where(start <= end)
+        .select(F.col("contract_account_id").alias("account_id"), F.col("material_serial_number").alias("meter_number"),
+                F.col("company_code").alias("opco"), F.explode(F.sequence(start, end)).alias("date"))
+        .groupBy("account_id", "meter_number", "date").agg(F.min("opco").alias("opco"))
+    )

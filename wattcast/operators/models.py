@@ -37,7 +37,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from wattcast.settings import FEATURES
+from wattcast.settings import DEGREE_COLUMNS, FEATURES
 
 # Variance below this fraction of the largest feature variance counts as zero.
 ZERO_VARIANCE = 1e-12
@@ -334,3 +334,22 @@ def model_drift(
         l2.alias("coef_l2_change"),
         *deltas,
     )
+
+
+def usage_change(rows: DataFrame, meter_models: DataFrame, year: int) -> DataFrame:
+    """Per month of ``year`` and meter, the change of mean daily usage from a year earlier.
+
+    ``weather_change`` is what the meter's model makes of the change in its
+    degree-hour features; ``other_change`` is the rest.
+    """
+    means = rows.groupBy("meter_number", F.trunc("date", "month").alias("month")).agg(
+        *[F.avg(c).alias(c) for c in ("usage", *DEGREE_COLUMNS)])
+    before = means.select("meter_number", F.add_months("month", 12).alias("month"),
+                          *[F.col(c).alias(f"_p_{c}") for c in ("usage", *DEGREE_COLUMNS)])
+    fits = meter_models.select("meter_number", *[F.col(c).alias(f"_b_{c}") for c in DEGREE_COLUMNS])
+    terms = [F.col(f"_b_{c}") * (F.col(c) - F.col(f"_p_{c}")) for c in DEGREE_COLUMNS]
+    return (
+        means.where(F.year("month") == year).join(before, ["meter_number", "month"]).join(fits, "meter_number")
+        .select("month", "meter_number", (F.col("usage") - F.col("_p_usage")).alias("usage_change"), sum(terms[1:], terms[0]).alias("weather_change"))
+        .withColumn("other_change", F.col("usage_change") - F.col("weather_change"))
+    )

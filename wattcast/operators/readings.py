@@ -144,14 +144,21 @@ def latest_per_key(
     return out.select(*keys, *[F.col(f"_w._v_{c}").alias(c) for c in payload])
 
 
-def current_usage(reads: DataFrame) -> DataFrame:
-    """Current daily usage per (meter, day): newest load wins, then larger read_id."""
-    rows = reads.where(F.col("meter_number").isNotNull()).withColumn(
-        "kwh", F.col("usage") * F.col("multiplier")
+def sound_usage(
+    reads: DataFrame,
+    as_of: dt.date,
+    lookback_days: int = LOOKBACK_DAYS,
+    account_class: str = RESIDENTIAL_CLASS,
+) -> DataFrame:
+    """Usage rows like :func:`register_usage`, one per meter and day: the newest read that is neither negative nor stuck."""
+    sound = reads.where(
+        (F.col("account_determination_code") == F.lit(account_class))
+        & F.col("meter_number").isNotNull()
+        & F.col("meter_read_time").between(F.lit(lookback_start(as_of, lookback_days)), F.lit(as_of))
+        & (F.col("usage") >= 0) & (F.col("usage") != STUCK_USAGE) & F.col("multiplier").isNotNull()
     )
-    cols = [
-        "meter_number", "meter_read_time", "read_id", "contract_account_id", "company_code",
-        "account_determination_code", "kwh", "loaded_at",
-    ]
-    out = latest_per_key(rows, ["meter_number", "meter_read_time"], ["loaded_at", "read_id"], cols)
-    return out.select(*cols)
+    keys = ["meter_number", "meter_read_time"]
+    newest = latest_per_key(sound, keys, ["loaded_at", "read_id"], [*keys, "contract_account_id", "company_code", "usage", "multiplier"])
+    return newest.select(
+        F.col("contract_account_id").alias("account_id"), F.col("company_code").alias("opco"), "meter_number",
+        (F.col("usage") * F.col("multiplier")).alias("usage"), F.col("meter_read_time").alias("read_time"))

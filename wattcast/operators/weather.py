@@ -189,3 +189,27 @@ def day_totals(wide: DataFrame) -> tuple[Column, Column]:
 
 def site_daily_degree_sums(wide: DataFrame) -> DataFrame:
     return wide.select("airport", "date", *day_totals(wide))
+
+
+def filled_hours(weather: DataFrame, sites: DataFrame, distances: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per site, date and hour, its lowest temperature, else that of the nearest station with one.
+
+    ``distances`` holds (site_a, site_b, distance) between stations.  Hours that
+    no station can fill keep NULL.
+    """
+    values = (
+        weather.where(F.col("surf_temp_fht").isNotNull() & (F.col("date_hr_lwt") >= F.lit(first).cast("timestamp_ntz"))
+                      & (F.col("date_hr_lwt") < F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")))
+        .groupBy("site_id", F.to_date("date_hr_lwt").alias("date"), F.hour("date_hr_lwt").alias("hour"))
+        .agg(F.min("surf_temp_fht").alias("temp"))
+    )
+    served = sites.select(F.col("site_id").alias("airport"))
+    # A site is its own first source, before any station at distance 0.
+    sources = served.select("airport", F.col("airport").alias("site_id"), F.lit(-1.0).alias("distance")).union(
+        distances.join(served, F.col("site_a") == F.col("airport")).select("airport", "site_b", "distance").where("distance is not null"))
+    nearest = values.join(sources, "site_id").groupBy("airport", "date", "hour").agg(
+        F.min(F.struct("distance", "site_id", "temp")).alias("source"))
+    days = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    grid = served.withColumn("date", days).withColumn("hour", F.explode(F.array(*[F.lit(h) for h in HOURS])))
+    return grid.join(nearest, ["airport", "date", "hour"], "left").select(
+        "airport", "date", "hour", F.col("source.temp").alias("temp"), F.col("source.site_id").alias("source_site"))

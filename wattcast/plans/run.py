@@ -116,6 +116,12 @@ class ModelRun:
         other.__dict__["training"] = rows
         return other
 
+    def with_usage(self, rows: DataFrame) -> "ModelRun":
+        """The same run with ``rows`` as its usage rows."""
+        other = ModelRun(self.tables, self.params)
+        other.__dict__["usage"] = rows
+        return other
+
     def split(self, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         return training.temporal_split(self.training if rows is None else rows, self.params.test_days)
 
