@@ -140,6 +140,21 @@ def test_licenses_urls_and_turns(spark):
     assert model.turns("") == []
 
 
+def test_licence_notices_are_found_in_their_wrapped_layout(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\n"
+           "in the Software without restriction, including without limitation the rights\n")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:\n")
+    comment = "int main;\n/*\n" + "".join(f" * {line}\n *\n" for line in bsd.splitlines()) + " */\n"
+    apart = "All of it.\n" + "word " * 40 + "\nrights\n" + "word " * 40 + "reserved"
+    texts = [(1, f"Copyright (c) A. Nobody\n\n{mit}"), (2, bsd), (3, comment), (4, f"{mit}\n{bsd}\n{mit}"), (5, apart)]
+    found = {r.doc_id: r for r in license_scan.find_licenses(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
+    places = {i: sorted((b.label, b.line, b.contained) for b in r.blocks) for i, r in found.items()}
+    assert places == {1: [("mit", 2, 1.0)], 2: [("bsd", 0, 1.0)], 3: [("bsd", 2, 1.0)],
+                      4: [("bsd", 4, 1.0), ("mit", 0, 1.0), ("mit", 7, 1.0)], 5: []}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert near_duplicates.near_duplicate_groups(none).isEmpty()

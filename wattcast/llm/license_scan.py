@@ -1,16 +1,19 @@
-"""Licence statements in documents: fixed phrases, and lines that contain most of a template.
+"""Licence statements in documents: fixed phrases, and passages that contain most of a template.
 
-The template search is an exact set-similarity join between lines and templates.
-Template words are ordered from rare to frequent over the whole corpus; a line can
+The template search is an exact set-similarity join between documents and templates.
+Template words are ordered from rare to frequent over the whole corpus; a text can
 only contain enough of a template if it has one of its first words (prefix), is
 long enough (length) and has enough words left from the first match on (position).
-What passes is counted exactly.
+What passes is counted exactly, in a window that slides over the document's words:
+notices are wrapped at any width, so line breaks do not matter.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, deque
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,12 +43,14 @@ TEMPLATES = {
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 LEAST_CONTAINED_PERCENT = 80
+#: Words of a passage for each word of the template: room for comment marks and names between them.
+PASSAGE_WORDS = 2
 
 _FOUND = "n_words bigint, places array<struct<label:string,word:bigint>>, blocks array<struct<label:string,line:bigint,contained:double>>"
 
 
 def needed(n: int, percent: int) -> int:
-    """So many of a template's ``n`` words must stand in a line."""
+    """So many of a template's ``n`` words must stand in a passage."""
     return -(-n * percent // 100)
 
 
@@ -56,24 +61,57 @@ class TemplateIndex:
         self.percent = percent
         self.templates = {
             label: sorted(set(normal_words(text.encode())), key=lambda w: (counts.get(w, 0), w)) for label, text in templates.items()}
+        self.widths = {label: PASSAGE_WORDS * len(normal_words(text.encode())) for label, text in templates.items()}
         self.prefixes: dict[bytes, list[tuple[str, int]]] = {}
         for label, words in self.templates.items():
             for i, word in enumerate(words[:len(words) - needed(len(words), percent) + 1]):
                 self.prefixes.setdefault(word, []).append((label, i))
 
-    def contained(self, line: set[bytes]) -> Iterator[tuple[str, float]]:
-        """(label, contained share) of the templates that ``line`` contains well enough."""
+    def candidates(self, text: set[bytes]) -> Iterator[str]:
+        """Labels of the templates of which ``text`` has enough words."""
         first: dict[str, int] = {}
-        for word in self.prefixes.keys() & line:
+        for word in self.prefixes.keys() & text:
             for label, i in self.prefixes[word]:
                 first[label] = min(i, first.get(label, i))
         for label, i in first.items():
             words = self.templates[label]
             least = needed(len(words), self.percent)
-            if len(line) >= least and len(words) - i >= least:
-                common = sum(w in line for w in words[i:])
-                if common >= least:
-                    yield label, common / len(words)
+            if len(text) >= least and len(words) - i >= least and sum(w in text for w in words[i:]) >= least:
+                yield label
+
+    def passages(self, words: list[bytes]) -> Iterator[tuple[str, int, float]]:
+        """(label, first word, contained share) of the passages that contain a template well enough."""
+        for label in self.candidates(set(words)):
+            template = set(self.templates[label])
+            for first, common in _passages(words, template, needed(len(template), self.percent), self.widths[label]):
+                yield label, first, common / len(template)
+
+
+def _passages(words: list[bytes], template: set[bytes], least: int, width: int) -> list[tuple[int, int]]:
+    """(first word, distinct template words) of the windows of ``width`` words with ``least`` or more; of overlapping ones, the fullest."""
+    found: list[tuple[int, int]] = []
+    last = -1
+    window: deque[int] = deque()
+    held: Counter[bytes] = Counter()
+    for i, word in enumerate(words):
+        if word not in template:
+            continue
+        window.append(i)
+        held[word] += 1
+        while window[0] <= i - width or held[words[window[0]]] > 1:
+            left = words[window.popleft()]
+            held[left] -= 1
+            if not held[left]:
+                del held[left]
+        if len(held) < least:
+            continue
+        if window[0] > last:
+            found.append((window[0], len(held)))
+            last = i
+        elif len(held) > found[-1][1]:
+            found[-1] = (window[0], len(held))
+            last = i
+    return found
 
 
 def _phrase_places(words: list[bytes], phrases: dict[bytes, str]) -> list[dict]:
@@ -97,11 +135,9 @@ def _scan(index: TemplateIndex, phrases: dict[str, str]):
             for text in batch.column("text"):
                 text = text.as_py()
                 words = normal_words(text)
-                blocks = []
-                if not index.prefixes.keys().isdisjoint(words):
-                    for i, line in enumerate(text.split(b"\n")):
-                        blocks += [{"label": label, "line": i, "contained": share}
-                                   for label, share in index.contained(set(normal_words(line)))]
+                passages = list(index.passages(words))
+                ends = list(accumulate(len(normal_words(line)) for line in text.split(b"\n"))) if passages else []
+                blocks = [{"label": label, "line": bisect_right(ends, first), "contained": share} for label, first, share in passages]
                 columns["n_words"].append(len(words))
                 columns["places"].append(_phrase_places(words, padded))
                 columns["blocks"].append(blocks)
@@ -144,8 +180,8 @@ def find_licenses(
     """Licence statements in every row of ``documents``.
 
     Returns the id column, ``n_words``, ``places`` (label and first word of each
-    phrase found) and ``blocks`` (label, line number and contained share of each
-    line that contains enough of a template).  NULL and empty texts have none.
+    phrase found) and ``blocks`` (label, number of the first line and contained share
+    of each passage that contains enough of a template).  NULL and empty texts have none.
     """
     phrases, templates = PHRASES if phrases is None else phrases, TEMPLATES if templates is None else templates
     texts = only(documents, id=id_column, text=text_column).withColumn("text", utf8("text"))
