@@ -124,6 +124,20 @@ def test_page_text_keeps_the_article_only():
     assert page_text.main_text(None) == page_text.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize("opening", [
+    '<article class="post has-sidebar">', '<article class="related">', '<main id="search">', '<div class="content no-comments">',
+    "<div class=with-sidebar data-role='ads'>", '<div class="content-sidebar-wrap">', '<div class="sidebar"><main>'])
+def test_names_beside_the_text_do_not_drop_it(opening):
+    tag = opening[1:].split()[0].rstrip(">")
+    page = f"<nav>Home</nav>{opening}<div class='entry-header'><h1>Title</h1></div><p>One two three.</p></{tag}><div class='post-x site-footer'>c</div>"
+    assert page_text.main_text(page) == "Title One two three."
+
+
+@pytest.mark.parametrize("name", ["sidebar", "x comments", "related-posts", "social_share", "main-nav", "Ad-Banner", "comments-area"])
+def test_furniture_is_known_by_whole_names(name):
+    assert page_text.main_text(f"<p>One two three.</p><div class='{name}'>Four five six.</div><p>Seven eight.</p>") == "One two three. Seven eight."
+
+
 def test_licenses_urls_and_turns(spark):
     texts = [(1, "Released under the MIT License.\nAll rights reserved."), (2, None), (3, "cc by-nc 4.0, rights")]
     found = {r.doc_id: r for r in license_scan.find_licenses(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}

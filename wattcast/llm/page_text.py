@@ -31,10 +31,20 @@ _INLINE = frozenset(
 _FURNITURE = frozenset("nav footer aside form dialog menu button select head".split())
 _MAIN = frozenset(("article", "main"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:nav|navbar|navigation|menu|header|masthead|footer|sidebar|comments?|disqus|cookies?
-    |consent|banner|notices?|ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|share|sharing|social|related|breadcrumbs?|newsletter|subscribe
-    |popup|modal|widget|contentinfo|complementary|search)(?![a-z])""", re.I | re.X)
+_ATTRIBUTE = re.compile(r"""(?<![^\s/"'])([^\s=/"'>]++)\s*+=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_NAME = r"""(?:nav|navbar|navigation|menu|header|masthead|footer|sidebar|comments?|disqus|cookies?|consent|banner|notices?|ads?|advert[a-z]*
+    |sponsor[a-z]*|promo[a-z]*|share|sharing|social|related|breadcrumbs?|newsletter|subscribe|popup|modal|widgets?|contentinfo|complementary|search)"""
+#: Words that only say which or what kind of furniture it is; has-sidebar or no-comments say something about the text beside it.
+_KIND = r"(?:site|main|top|bottom|global|primary|secondary|area|bar|box|buttons?|form|icons|items?|links?|list|posts|section|slot|unit)"
+_FURNITURE_NAME = re.compile(rf"(?:{_KIND}[-_]+)*{_NAME}(?:[-_]+(?:{_NAME}|{_KIND}))*", re.X)
+
+
+def _named_furniture(attributes: str | None, inside: bool) -> bool:
+    """Whether a whole word of a tag's class, id or role names furniture; ``inside`` an article, headers are none."""
+    return any(
+        _FURNITURE_NAME.fullmatch(word) and not (inside and word.endswith("header"))
+        for name, *values in _ATTRIBUTE.findall(attributes or "") if name.lower() in ("class", "id", "role")
+        for word in "".join(values).lower().split())
 
 
 def page_lines(page: str) -> list[tuple[str, int]]:
@@ -61,6 +71,8 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         at = tag.end()
         name = (tag[3] or tag[6] or "").lower()
         closing = bool(tag[2] or tag[5])
+        if depth and name == "main" and not closing:
+            depth = 0  # what holds the main text is no furniture, whatever its name
         if depth:
             if name == skipped:
                 depth += -1 if closing else 1
@@ -69,13 +81,14 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             continue
         if name == "a":
             in_link = not closing
-        if name in _INLINE and not (tag[4] and _NAMES.search(tag[4])):
+        named = name not in _MAIN and _named_furniture(tag[4], main > 0)
+        if name in _INLINE and not named:
             continue
         end_line()
         if closing:
             main -= name in _MAIN and main > 0
         elif name not in _VOID and name not in ("html", "body"):
-            if name in _FURNITURE or (name == "header" and not main) or (tag[4] and _NAMES.search(tag[4])):
+            if name in _FURNITURE or (name == "header" and not main) or named:
                 skipped, depth = name, 1
                 if not main:
                     lines.append(("", False, 0))
