@@ -138,6 +138,14 @@ def test_furniture_is_known_by_whole_names(name):
     assert page_text.main_text(f"<p>One two three.</p><div class='{name}'>Four five six.</div><p>Seven eight.</p>") == "One two three. Seven eight."
 
 
+def test_marked_articles_keep_their_links_and_short_ends():
+    items = "".join(f"<li><a href='/{i}'>Source {i}</a></li>" for i in range(4))
+    page = (f"<p>Outside.</p><article><h1><a href='/'>Title</a></h1><p>{'long text ' * 50}</p><nav>Menu</nav><ul>{items}</ul><p>End.</p>"
+            "<p><a href='/more'>Read on</a></p></article><p>Outside.</p>")
+    assert page_text.main_text(page) == f"Title {'long text ' * 50}Source 0 Source 1 Source 2 Source 3 End. Read on"
+    assert page_text.main_text("<a class='share' href='/'>Share</a><p>One two three.</p>") == "One two three."
+
+
 def test_licenses_urls_and_turns(spark):
     texts = [(1, "Released under the MIT License.\nAll rights reserved."), (2, None), (3, "cc by-nc 4.0, rights")]
     found = {r.doc_id: r for r in license_scan.find_licenses(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}

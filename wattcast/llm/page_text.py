@@ -1,9 +1,10 @@
-"""Main text of web pages by the distribution of text over their line blocks.
+"""Main text of web pages: what they mark as article, else by the distribution of text over their line blocks.
 
-Markup is stripped into lines, one for each block of the page.  Menus, adverts,
-links and other furniture count as lines without text, so the sum of text lengths
-over a sliding window of lines surges where the article starts and dives to
-nothing where it ends.  What lies between is kept as it is.
+Markup is stripped into lines, one for each block of the page.  Where article or
+main elements mark the text, all their lines are kept but for menus, adverts and
+other furniture.  On other pages furniture and links count as lines without text,
+so the sum of text lengths over a sliding window of lines surges where the article
+starts and dives to nothing where it ends.  What lies between is kept as it is.
 """
 
 from __future__ import annotations
@@ -47,8 +48,8 @@ def _named_furniture(attributes: str | None, inside: bool) -> bool:
         for word in "".join(values).lower().split())
 
 
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """(text, weight) of the page's blocks in order; furniture and links have no weight."""
+def page_lines(page: str) -> list[tuple[str, bool, int]]:
+    """(text, inside article or main, weight) of the page's blocks in order; furniture and links have no weight."""
     lines: list[tuple[str, bool, int]] = []
     parts: list[str] = []
     linked = at = main = 0
@@ -89,7 +90,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             main -= name in _MAIN and main > 0
         elif name not in _VOID and name not in ("html", "body"):
             if name in _FURNITURE or (name == "header" and not main) or named:
-                skipped, depth = name, 1
+                skipped, depth, in_link = name, 1, in_link and name != "a"
                 if not main:
                     lines.append(("", False, 0))
             else:
@@ -97,14 +98,16 @@ def page_lines(page: str) -> list[tuple[str, int]]:
     if not depth:
         parts.append(page[at:])
     end_line()
-    marked = any(inside for _, inside, _ in lines)
-    return [(text, weight if inside or not marked else 0) for text, inside, weight in lines if inside or not marked or not text]
+    return lines
 
 
 def main_text(page: str | None, window: int = WINDOW_LINES) -> str:
-    """Text between the surge and dive points of a page, its blocks joined by one space."""
+    """Text of a page's article or main elements, or else between its surge and dive points; blocks are joined by one space."""
     lines = page_lines(page or "")
-    weights = [weight for _, weight in lines]
+    marked = [text for text, inside, _ in lines if inside]
+    if marked:
+        return " ".join(marked)
+    weights = [weight for _, _, weight in lines]
     stretches: list[tuple[int, int, int]] = []
     start = None
     for i in range(len(lines) + 1):
@@ -115,7 +118,7 @@ def main_text(page: str | None, window: int = WINDOW_LINES) -> str:
             stretches.append((sum(weights[start:i]), start, i))
             start = None
     least = LEAST_SHARE * max((s[0] for s in stretches), default=0)
-    return " ".join(text for total, a, b in stretches if total >= least for text, _ in lines[a:b] if text)
+    return " ".join(text for total, a, b in stretches if total >= least for text, _, _ in lines[a:b] if text)
 
 
 def extract_main_text(column: str) -> Column:
