@@ -177,6 +177,17 @@ def test_licence_notices_are_found_in_their_wrapped_layout(spark):
                       4: [("bsd", 4, 1.0), ("mit", 0, 1.0), ("mit", 7, 1.0)], 5: []}
 
 
+def test_unwanted_sites_are_known_by_their_names(spark):
+    # Made-up hosts; the last three are wanted.
+    hosts = ["www.casino-royal.example.edu", "Poker.example", "buy-cheap-meds.example.com:80", "adult-education.example", "anti-spam.example", "essex.example"]
+    urls = [f"http://{host}{path}" for host in hosts for path in ("", "/", "/a?b", "?b")] + [None, "casino"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id bigint, url string")
+    rules = spark.createDataFrame([("example.edu", "/a", "allow")], "host string, path string, verdict string")
+    judged = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, url_filter.unwanted_sites(pages)).collect()}
+    expected = {i: (None, "block" if i < 12 else "allow") for i in range(len(urls))}
+    assert judged == expected | {2: ("example.edu/a", "allow")}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert near_duplicates.near_duplicate_groups(none).isEmpty()

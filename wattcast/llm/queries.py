@@ -26,9 +26,6 @@ URL_RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-#: Sites of spam, betting, adverts and adult content, under each of the domains.
-UNWANTED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-SITE_DOMAINS = ("example.com", "example.net", "example.org")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +90,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the address of each web page is allowed, and by which rule."""
+    """Whether the address of each web page is allowed, and by which rule; without one, the site's name decides."""
+    pages = read_corpus_table(spark, folder, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    unwanted = spark.createDataFrame([(f"{s}.{d}", "/") for s in UNWANTED_SITES for d in SITE_DOMAINS], "host string, path string")
-    return url_filter.judge_urls(read_corpus_table(spark, folder, "pages"), rules, unwanted)
+    return url_filter.judge_urls(pages, rules, url_filter.unwanted_sites(pages))

@@ -21,6 +21,15 @@ from wattcast.llm.corpus import only
 BITS_PER_ENTRY = 16
 MOST_BLOCKS = 1 << 20
 
+#: Words in the name of a site of spam, betting, adverts or adult content: one of the first or two of the others.
+CLEAR_WORDS = (
+    "bets", "betting", "casino", "casinos", "gambling", "hentai", "jackpot", "poker", "porn", "porno", "roulette", "viagra", "xxx",
+)
+VAGUE_WORDS = (
+    "ad", "ads", "adult", "adults", "advert", "adverts", "bet", "cams", "cheap", "clicks", "dating", "farm", "girls", "links", "lottery", "meds",
+    "nude", "pharmacy", "pills", "popup", "prize", "sex", "slots", "spam", "track", "tracker", "tracking", "win", "winner", "x",
+)
+
 _BLOCK_WORDS = 8
 _AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -36,6 +45,22 @@ def path_of(url: str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _AFTER_SCHEME, 2)
 
 
+def unwanted_sites(pages: DataFrame, *, url_column: str = "url") -> DataFrame:
+    """Host and path of the sites in the addresses of ``pages`` whose names have unwanted words."""
+
+    def unwanted(label: Column) -> Column:
+        words = F.split(label, "[^a-z]+")
+        return F.arrays_overlap(words, F.array(*map(F.lit, CLEAR_WORDS))) | (
+            F.size(F.array_intersect(words, F.array(*map(F.lit, VAGUE_WORDS)))) >= 2)
+
+    return (
+        only(pages, url=url_column).select(host_of("url").alias("host")).distinct()
+        .select(F.split("host", r"\.").alias("labels"))
+        .select("labels", F.posexplode("labels").alias("at", "label")).where(unwanted(F.col("label")))
+        .select(F.array_join(F.slice("labels", F.col("at") + 1, F.size("labels")), ".").alias("host"), F.lit("/").alias("path")).distinct()
+    )
+
+
 def _bit(word: int | Column) -> Column:
     """Which of 64 bits an entry sets in one word of its block."""
     return F.pmod(F.xxhash64(F.col("hash"), F.lit(word) if isinstance(word, int) else word), F.lit(64)).cast("int")
@@ -86,7 +111,8 @@ def judge_urls(
     ``blocked`` has host and path of unwanted sites.  Returns the id column,
     ``host``, ``path``, ``rule`` (host and path of the rule, NULL if none fits) and
     ``verdict`` (without a rule: block for unwanted sites, else allow).  NULL
-    addresses and those without a scheme have an empty host and path.  Of equal
+    addresses and those without a scheme have an empty host and path.  An address
+    without a path is the start page of its site, so unwanted sites fit it too.  Of equal
     rules with different verdicts, the alphabetically last one counts.
     """
     listed = rules.select("host", "path", "verdict", F.lit(True).alias("is_rule"))
@@ -99,12 +125,14 @@ def judge_urls(
         judged.select("host", "path").distinct()
         .withColumn("labels", F.split("host", r"\."))
         .withColumn("from", F.explode(F.sequence(F.lit(1), F.size("labels"))))
-        .withColumn("n", F.explode(F.array(*map(F.lit, starts)))).where(F.length("path") >= F.col("n"))
-        .select("host", "path", F.concat(
-            F.array_join(F.slice("labels", F.col("from"), F.size("labels")), "."), F.substring("path", F.lit(1), F.col("n"))).alias("part"))
+        .withColumn("n", F.explode(F.array(*map(F.lit, starts))))
+        .withColumn("start", F.when(F.col("path") == "", "/").otherwise(F.col("path"))).where(F.length("start") >= F.col("n"))
+        .select("host", "path", "n", F.concat(
+            F.array_join(F.slice("labels", F.col("from"), F.size("labels")), "."), F.substring("start", F.lit(1), F.col("n"))).alias("part"))
     )
     fitting = (
         _maybe_listed(parts, build_filter(entries)).join(entries, F.col("part") == F.col("entry"))
+        .where(~F.col("is_rule") | (F.length("path") >= F.col("n")))
         .groupBy("host", "path").agg(F.max(F.struct("is_rule", F.length("entry"), "entry", "verdict")).alias("best"))
         .select("host", "path", F.when(F.col("best.is_rule"), F.col("best.entry")).alias("rule"), F.col("best.verdict").alias("verdict"))
     )
