@@ -117,6 +117,12 @@ def test_quality_rules_count_repeats_and_reject_symbols(spark):
     assert 0 <= scores[200] <= 1
 
 
+def test_all_trusted_documents_are_counted(spark):
+    documents = spark.range(20_100).selectExpr("id AS doc_id", "concat('w', id) AS text")
+    scored = quality_rules.apply_quality_rules(documents, documents.selectExpr("doc_id", "1 AS quality"))
+    assert scored.where("score != 0").isEmpty()  # trusted and other text are the same
+
+
 def test_page_text_keeps_the_article_only():
     page = ("<title>x</title><header><a href='/'>Home</a></header><div class='cookie-notice'>We use cookies</div><div><h1>A &amp; B</h1>"
             "<p>One <i>t</i>wo\n three, long enough.</p></div><div class=ad>Buy</div><footer>c</footer>")

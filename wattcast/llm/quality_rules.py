@@ -1,7 +1,7 @@
 """Quality rules: counts of words, symbols and repeats, and a likelihood ratio against trusted text.
 
 Words, marks and their pairs are hashed into a fixed number of buckets.  The
-documents of a trusted sample and the whole corpus give one multinomial each;
+trusted documents and the whole corpus give one multinomial each;
 a document's score is the mean logarithm of the ratio of the two over its
 n-grams, and a fixed threshold decides.  Everything is built from column
 functions; the only thing collected is one weight per bucket.
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from wattcast.llm.corpus import only
 
 BUCKETS = 1 << 14
-#: Trusted documents, the first in the order of a hash of their ids.
-TRUSTED_ROWS = 20_000
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: Mean log ratio from which a document is kept.
@@ -94,10 +92,10 @@ def _with_buckets(documents: DataFrame, buckets: int) -> DataFrame:
 def ratio_weights(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Per bucket, the log ratio of its share in trusted documents to its share in all of ``documents``.
 
-    ``documents`` has columns id and text, ``trusted`` a bounded number of distinct ids.
+    ``documents`` has columns id and text, ``trusted`` distinct ids.
     """
     counts = (
-        documents.join(F.broadcast(trusted.select("id", F.lit(1).alias("trusted"))), "id", "left")
+        documents.join(trusted.select("id", F.lit(1).alias("trusted")), "id", "left")
         .transform(_with_buckets, buckets)
         .select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode_outer("buckets").alias("bucket"))
         .where("bucket is not null").groupBy("bucket").agg(F.count("*").alias("all"), F.sum("trusted").alias("trusted"))
@@ -127,21 +125,17 @@ def apply_quality_rules(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
-    trusted_rows: int = TRUSTED_ROWS,
     kept_from: float = KEPT_FROM,
 ) -> DataFrame:
     """Counts, likelihood-ratio score and verdict for every row of ``documents``.
 
     A document fails the base rules with fewer than ``LEAST_WORDS`` words or with
     more than ``MOST_REPEATED_PERCENT`` of them in repeated windows; it is kept if
-    it passes them and its score reaches ``kept_from``.  Trusted are documents
+    it passes them and its score reaches ``kept_from``.  Trusted are all documents
     labelled 1.  Without labels all weights are equal.
     """
     texts = only(documents, id=id_column, text=text_column)
-    trusted = (
-        only(labels, id=id_column, good=label_column).where("good = 1 and id is not null")
-        .select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(trusted_rows)
-    )
+    trusted = only(labels, id=id_column, good=label_column).where("good = 1 and id is not null").select("id").distinct()
     scored = trusted_score(text_counts(texts), ratio_weights(texts, trusted))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return scored.drop("text").withColumn("base_failed", failed).withColumn(
