@@ -14,6 +14,7 @@ from wattcast.llm import (
     quality_classifier,
     quality_rules,
     repeated_passages,
+    similar_vectors,
     url_filter,
 )
 from wattcast.llm.corpus import read_corpus_table
@@ -94,3 +95,9 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_corpus_table(spark, folder, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(pages, rules, url_filter.unwanted_sites(pages))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-equal embeddings of one label, of which the one with the smallest id is kept."""
+    return similar_vectors.group_similar_vectors(read_corpus_table(spark, folder, "embeddings")).select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
