@@ -22,6 +22,17 @@ from wattcast.functions.geodesy import geodesic_miles
 from wattcast.settings import SERVED_SITES
 
 
+def premise_locations(service_points: DataFrame) -> DataFrame:
+    """Location (raw text) of every account and meter, whether the meter has reads or not."""
+    return service_points.select(
+        F.col("contract_account_id").alias("account_id"),
+        F.col("material_serial_number").alias("meter_number"),
+        "company_code",
+        F.col("service_location_latitude").alias("lat"),
+        F.col("service_location_longitude").alias("long"),
+    )
+
+
 def meter_locations(service_points: DataFrame, reads: DataFrame) -> DataFrame:
     """Distinct account-meter locations (raw text) of meters that have any read.
 
@@ -29,14 +40,7 @@ def meter_locations(service_points: DataFrame, reads: DataFrame) -> DataFrame:
     pre-aggregated per meter before its shuffle, whatever the read volume.
     """
     read_meters = reads.where(F.col("meter_number").isNotNull()).select("meter_number").distinct()
-    sp = service_points.select(
-        F.col("contract_account_id").alias("account_id"),
-        F.col("material_serial_number").alias("meter_number"),
-        "company_code",
-        F.col("service_location_latitude").alias("lat"),
-        F.col("service_location_longitude").alias("long"),
-    )
-    return sp.join(read_meters, "meter_number", "left_semi").distinct().select(
+    return premise_locations(service_points).join(read_meters, "meter_number", "left_semi").distinct().select(
         "account_id", "meter_number", "company_code", "lat", "long"
     )
 

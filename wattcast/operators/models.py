@@ -3,14 +3,15 @@
 Fitting is a two-step aggregation of sufficient statistics, so no meter's
 rows are ever gathered into one place:
 
-1. ``mapInPandas`` walks each partition in Arrow batches and emits, per meter
-   present in the batch, its row count, the mean vector and the centred
-   co-moment matrix of ``[features..., target]``.  Each output row is
-   ``(p+1)^2`` doubles whatever the number of input rows.
+1. Rows are sorted by meter within their partition, and ``mapInPandas`` emits
+   one row per meter and partition: its row count, the mean vector and the
+   centred co-moment matrix of ``[features..., target]``.  Statistics run on
+   from batch to batch, so the order of the input rows doesn't matter.  Each
+   output row is ``(p+1)^2`` doubles whatever the number of input rows.
 2. ``groupBy(meter).applyInPandas`` merges a meter's partial statistics with
    the pairwise update of Chan, Golub and LeVeque and solves the centred
-   normal equations.  A meter with rows in many partitions or batches only
-   contributes more small partial rows.
+   normal equations.  A meter with rows in many partitions only contributes
+   more small partial rows.
 
 The solution is the least-squares solution of smallest Euclidean norm with
 the intercept outside the norm: features with zero variance get 0, the rest
@@ -54,42 +55,49 @@ _PARTIAL_SCHEMA = StructType(
 )
 
 
-def _partial_stats(p: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            values = pdf.iloc[:, 1:].to_numpy(dtype="float64")
-            keys, out_n, out_mean, out_cm = [], [], [], []
-            for key, idx in pdf.groupby(pdf.columns[0], sort=False, dropna=False).indices.items():
-                z = values[idx]
-                mean = z.mean(axis=0)
-                zc = z - mean
-                keys.append(key)
-                out_n.append(len(idx))
-                out_mean.append(mean)
-                out_cm.append((zc.T @ zc).ravel())
-            yield pd.DataFrame({"key": keys, "n": out_n, "mean": out_mean, "comoment": out_cm})
+#: Row count, mean vector and centred co-moment matrix of rows ``[features..., target]``.
+Statistics = tuple[int, np.ndarray, np.ndarray]
+
+
+def row_statistics(rows: np.ndarray) -> Statistics:
+    mean = rows.mean(axis=0)
+    centred = rows - mean
+    return len(rows), mean, centred.T @ centred
+
+
+def merged(a: Statistics | None, b: Statistics) -> Statistics:
+    """Statistics of the rows behind ``a`` and ``b`` together."""
+    if a is None:
+        return b
+    (n, mean, comoment), (more, other, extra) = a, b
+    delta = other - mean
+    return n + more, mean + delta * (more / (n + more)), comoment + extra + np.outer(delta, delta) * (n * more / (n + more))
 
-    return run
 
+def _partial_statistics(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row of statistics per key; rows of a key must follow each other, over any number of batches."""
 
-def _merge(parts: pd.DataFrame, p: int) -> tuple[int, np.ndarray, np.ndarray]:
-    n = 0
-    mean = np.zeros(p + 1)
-    cm = np.zeros((p + 1, p + 1))
-    for nb, mb, cb in zip(parts["n"], parts["mean"], parts["comoment"]):
-        mb = np.asarray(mb, dtype="float64")
-        cb = np.asarray(cb, dtype="float64").reshape(p + 1, p + 1)
-        if n == 0:
-            n, mean, cm = int(nb), mb.copy(), cb.copy()
+    def table(found: list[tuple[str, Statistics]]) -> pd.DataFrame:
+        return pd.DataFrame({
+            "key": [key for key, _ in found], "n": [stats[0] for _, stats in found],
+            "mean": [stats[1] for _, stats in found], "comoment": [stats[2].ravel() for _, stats in found]})
+
+    open_key, stats = None, None
+    for pdf in batches:
+        if pdf.empty:
             continue
-        total = n + int(nb)
-        delta = mb - mean
-        mean = mean + delta * (nb / total)
-        cm = cm + cb + np.outer(delta, delta) * (n * nb / total)
-        n = total
-    return n, mean, cm
+        keys, rows = pdf.iloc[:, 0].to_numpy(dtype="object"), pdf.iloc[:, 1:].to_numpy(dtype="float64")
+        bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+        done = []
+        for start, end in zip(bounds, bounds[1:]):
+            if stats is not None and keys[start] != open_key:
+                done.append((open_key, stats))
+                stats = None
+            open_key, stats = keys[start], merged(stats, row_statistics(rows[start:end]))
+        if done:
+            yield table(done)
+    if stats is not None:
+        yield table([(open_key, stats)])
 
 
 def solve_min_norm(mean: np.ndarray, cm: np.ndarray) -> tuple[np.ndarray, float, bool]:
@@ -116,7 +124,10 @@ def solve_min_norm(mean: np.ndarray, cm: np.ndarray) -> tuple[np.ndarray, float,
 
 def _solver(p: int, features: Sequence[str], key: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        n, mean, cm = _merge(pdf, p)
+        stats = None
+        for n, mean, comoment in zip(pdf["n"], pdf["mean"], pdf["comoment"]):
+            stats = merged(stats, (int(n), np.asarray(mean), np.asarray(comoment).reshape(p + 1, p + 1)))
+        n, mean, cm = stats
         coef, intercept, full_rank = solve_min_norm(mean, cm)
         row = {key: [pdf["key"].iloc[0]]}
         for name, value in zip(features, coef):
@@ -129,6 +140,11 @@ def _solver(p: int, features: Sequence[str], key: str):
     return run
 
 
+def fit_statistics(inputs: DataFrame) -> DataFrame:
+    """Partial statistics (key, n, mean, comoment) of rows (key, features..., target), at most one per key and partition."""
+    return inputs.sortWithinPartitions(inputs.columns[0]).mapInPandas(_partial_statistics, _PARTIAL_SCHEMA)
+
+
 def fit_meter_models(
     rows: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -146,7 +162,7 @@ def fit_meter_models(
         *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(features)],
         F.col(target).cast("double").alias("_y"),
     )
-    partial = inputs.mapInPandas(_partial_stats(p), _PARTIAL_SCHEMA)
+    partial = fit_statistics(inputs)
     out_schema = StructType(
         [StructField(key, StringType(), True)]
         + [StructField(c, DoubleType(), True) for c in features]
@@ -353,3 +369,47 @@ def usage_change(rows: DataFrame, meter_models: DataFrame, year: int) -> DataFra
         .select("month", "meter_number", (F.col("usage") - F.col("_p_usage")).alias("usage_change"), sum(terms[1:], terms[0]).alias("weather_change"))
         .withColumn("other_change", F.col("usage_change") - F.col("weather_change"))
     )
+
+
+BACKTEST_SCHEMA = "month date, meter_number string, n_train bigint, n_test bigint, metered_kwh double, forecast_kwh double, r2 double"
+
+
+def _r2(usage: np.ndarray, forecast: np.ndarray) -> float | None:
+    """1 - SSE/SST about the mean; 1 or 0 without any spread, None for fewer than two values."""
+    if len(usage) < 2:
+        return None
+    error = float(np.square(usage - forecast).sum())
+    if (usage == usage[0]).all():
+        return float(error == 0)
+    return 1 - error / float(np.square(usage - usage.mean()).sum())
+
+
+def backtest_months(rows: DataFrame, year: int, features: Sequence[str] = FEATURES) -> DataFrame:
+    """How each meter's model, refitted before each month of ``year``, would have forecast that month.
+
+    ``rows`` are complete and hold one row per meter and day, so that a meter is a
+    group of bounded size.  Its months are taken in order: each adds its statistics
+    to those of the months before, from which the next month's model is solved, so
+    all models of a meter cost one pass over its rows.  Returns a row per month and
+    meter with rows in it and before it.
+    """
+    features = list(features)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        months = pd.to_datetime(pdf["date"]).to_numpy().astype("datetime64[M]")
+        values = pdf[[*features, "usage"]].to_numpy(dtype="float64")
+        found, stats = [], None
+        for month in np.unique(months):
+            part = values[months == month]
+            if stats is not None and month.astype(object).year == year:
+                coef, intercept, _ = solve_min_norm(*stats[1:])
+                usage, forecast = part[:, -1], intercept + part[:, :-1] @ coef
+                found.append((month.astype(object), pdf["meter_number"].iloc[0], stats[0], len(part),
+                              usage.sum(), forecast.sum(), _r2(usage, forecast)))
+            stats = merged(stats, row_statistics(part))
+        return pd.DataFrame(found, columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
+
+    # As in fit_meter_models, an explicit number of partitions keeps the solves spread out.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    inputs = rows.select("meter_number", "date", *features, "usage").repartition(parts, "meter_number")
+    return inputs.groupBy("meter_number").applyInPandas(run, BACKTEST_SCHEMA)

@@ -6,8 +6,8 @@ Join order and strategy:
   (one row per account-meter-site, grows with meters) on ``meter_number``:
   a shuffle join on the meter key; a meter holds at most one row per day and
   delivery, so no key is hot.
-* the wide degree-hour table is bounded by ``len(site_ids) x (lookback + 1)``
-  rows -- it does not grow with meters -- and is broadcast.
+* the wide degree-hour table has a row per site and day and doesn't grow with
+  meters; the caller broadcasts it where its size is bounded.
 * the calendar flags are column expressions of (opco, date): no join.
 """
 
@@ -47,7 +47,7 @@ def training_table(
     sites = nearest.select(*site_cols)
     joined = usage.join(sites, list(on), "inner")
     days = wide.withColumnRenamed("date", "read_time")
-    joined = joined.join(F.broadcast(days), ["airport", "read_time"], "inner")
+    joined = joined.join(days, ["airport", "read_time"], "inner")
     flags = calendar_flag_columns(F.col("opco"), F.col("read_time"), as_of, event_start)
     return joined.select(
         "meter_number",
@@ -102,9 +102,8 @@ def cutoff_date(training: DataFrame, test_days: int = TEST_DAYS) -> dt.date | No
     return None if newest is None else newest - dt.timedelta(days=test_days)
 
 
-def temporal_split(training: DataFrame, test_days: int = TEST_DAYS) -> tuple[DataFrame, DataFrame]:
-    """(train rows: date < cutoff, test rows: date >= cutoff), one global cutoff."""
-    cut = cutoff_date(training, test_days)
+def split_at(training: DataFrame, cut: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """(train rows: date < cut, test rows: date >= cut); all rows twice if ``cut`` is None, as there are none."""
     if cut is None:
         return training, training
     return training.where(F.col("date") < F.lit(cut)), training.where(F.col("date") >= F.lit(cut))
@@ -118,9 +117,8 @@ def model_identities(complete_train: DataFrame) -> DataFrame:
     return complete_train.select("meter_number", "account_id", "opco", "airport").distinct()
 
 
-def meters_without_model(training: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """Meters with training rows but no complete train row."""
-    cut = cutoff_date(training, test_days)
+def meters_without_model(training: DataFrame, cut: dt.date | None) -> DataFrame:
+    """Meters with training rows but no complete one before ``cut``."""
     complete = complete_predicate(training)
     rows = training.select(
         "meter_number",

@@ -2,29 +2,30 @@
 
 Steps:
 
-1. refresh cached file listings of the four raw tables and read them with
-   their declared schemas;
+1. refresh cached file listings or catalog metadata of the four raw tables and
+   read them with their declared schemas;
 2. nearest served site per account-meter (distance once per location-site
    pair), wide hourly degree-hours per site-day, calendar flags;
-3. the training table, written once as Parquet to the output folder.  Fit,
-   evaluation and model identities all read it back, so the joins and the
-   distance function run once, and a lost executor later in the job costs a
-   re-read of written files instead of a recomputation of the lineage;
-4. the global time split, one 52-feature least-squares model per meter;
+3. the training table, written once as Parquet to the output folder, its newest
+   date taken on the way.  Fit, evaluation and model identities all read it
+   back, so the joins and the distance function run once, and a lost executor
+   later in the job costs a re-read of written files instead of a recomputation
+   of the lineage;
+4. the global time split, one 52-feature least-squares model per meter, also
+   written once;
 5. the model table (one CSV file with header, as published) and the
    per-meter test R^2 report (Parquet) are written to the output folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattcast.operators import models, training
 from wattcast.plans.run import ModelRun, RunParams
-from wattcast.settings import FEATURES
-from wattcast.sources.schemas import MODEL_SCHEMA, R2_SCHEMA, TRAINING_SCHEMA
+from wattcast.sources.schemas import MODEL_SCHEMA, R2_SCHEMA
 from wattcast.sources.sinks import (
     read_csv_table,
     read_parquet_table,
@@ -32,7 +33,7 @@ from wattcast.sources.sinks import (
     write_single_csv,
 )
 from wattcast.sources.shared import new_output_folder
-from wattcast.sources.tables import SCHEMAS, read_tables, table_path
+from wattcast.sources.tables import SCHEMAS, read_catalog_tables, read_tables, table_path
 
 
 @dataclass(frozen=True)
@@ -50,27 +51,24 @@ def refresh_inputs(spark: SparkSession, base_dir: str) -> None:
 
 
 def run_usage_forecast(
-    spark: SparkSession, base_dir: str, out_dir: str, params: RunParams | None = None
+    spark: SparkSession, source: str | Mapping[str, str], out_dir: str, params: RunParams | None = None
 ) -> JobOutputs:
-    """Run the whole job; ``out_dir`` must not exist yet."""
-    params = params or RunParams()
+    """Run the whole job; ``out_dir`` must not exist yet.
+
+    ``source`` is the folder of the raw tables' Parquet files, or the catalog name
+    of each raw table.
+    """
     out = JobOutputs(
         training=f"{out_dir}/training", fits=f"{out_dir}/fits", models=f"{out_dir}/models", r2=f"{out_dir}/r2"
     )
-    refresh_inputs(spark, base_dir)
-    run = ModelRun(read_tables(spark, base_dir), params)
-
-    write_parquet_table(run.training, out.training, TRAINING_SCHEMA)
-    stored = run.with_training(read_parquet_table(spark, out.training, TRAINING_SCHEMA))
-
-    # One row per meter: written once so the table and the report share one fit.
-    write_parquet_table(stored.meter_fits, out.fits)
-    fits = spark.read.parquet(out.fits)
-    identities = training.model_identities(stored.complete_train)
-    write_single_csv(models.model_table(identities, fits, FEATURES), out.models)
-    forecasts = models.predict(stored.complete_test, fits, FEATURES)
-    report = models.evaluation(fits, forecasts).select("meter_number", "n_train", "n_test", "r2")
-    write_parquet_table(report, out.r2, R2_SCHEMA)
+    if isinstance(source, str):
+        refresh_inputs(spark, source)
+        tables = read_tables(spark, source)
+    else:
+        tables = read_catalog_tables(spark, source)
+    run = ModelRun(tables, params or RunParams()).stored(out_dir)
+    write_single_csv(run.meter_models, out.models)
+    write_parquet_table(run.r2_full(), out.r2, R2_SCHEMA)
     return out
 
 

@@ -4,7 +4,8 @@ Every report reads the four raw tables from ``base_dir`` with their declared
 schemas and runs with the default :class:`~wattcast.plans.run.RunParams`
 (pass ``params`` for another run).  Reports return lazy DataFrames; the ones
 whose purpose is to write a table write it to a new folder under the
-session's shared folder and return the table read back.
+session's shared folder and return the table read back.  Reports on models
+first write the training table and the fits there, so that each is computed once.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ def _run(spark: SparkSession, base_dir: str, params: RunParams | None) -> ModelR
     return ModelRun.from_folder(spark, base_dir, params)
 
 
+def _stored_run(spark: SparkSession, base_dir: str, params: RunParams | None) -> ModelRun:
+    return _run(spark, base_dir, params).stored()
+
+
 # -- usage rows -------------------------------------------------------------
 
 def register_usage(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
@@ -131,7 +136,7 @@ def station_distances(spark: SparkSession, base_dir: str) -> DataFrame:
 def meters_without_site(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Residential meters with usage in the lookback but no nearest site."""
     run = _run(spark, base_dir, params)
-    return locations.meters_without_site(run.usage, run.nearest)
+    return locations.meters_without_site(run.usage, run.premise_sites)
 
 
 # -- weather ------------------------------------------------------------------
@@ -233,58 +238,58 @@ def training_dump(spark: SparkSession, base_dir: str, params: RunParams | None =
 
 def meters_without_model(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Meters with training rows but no complete train row."""
-    run = _run(spark, base_dir, params)
-    return training.meters_without_model(run.training, run.params.test_days)
+    run = _stored_run(spark, base_dir, params)
+    return training.meters_without_model(run.training, run.cutoff)
 
 
 # -- models -------------------------------------------------------------------
 
 def meter_models(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """One 52-feature least-squares usage model per meter, per model identity."""
-    return _run(spark, base_dir, params).meter_models
+    return _stored_run(spark, base_dir, params).meter_models
 
 
 def meter_models_first_identity(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Model rows with the coefficients on each meter's first identity only."""
-    run = _run(spark, base_dir, params)
+    run = _stored_run(spark, base_dir, params)
     return models.model_table_first_identity(run.complete_train, run.meter_fits)
 
 
 def meter_models_two_feature(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """One model per meter on the day's heating and cooling degree-hour totals."""
-    return _run(spark, base_dir, params).meter_models_two_feature
+    return _stored_run(spark, base_dir, params).meter_models_two_feature
 
 
 def meter_forecast(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """52-feature forecasts for every complete test row."""
-    return models.forecast_report(_run(spark, base_dir, params).forecasts)
+    return models.forecast_report(_stored_run(spark, base_dir, params).forecasts)
 
 
 def meter_forecast_all_days(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """52-feature fitted usage for every complete training-table row."""
-    run = _run(spark, base_dir, params)
+    run = _stored_run(spark, base_dir, params)
     rows = training.complete_rows(run.training)
     return models.forecast_report(models.predict(rows, run.meter_fits))
 
 
 def meter_forecast_two_feature(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Two-feature forecasts for every complete test row."""
-    return models.forecast_report(_run(spark, base_dir, params).forecasts_two_feature)
+    return models.forecast_report(_stored_run(spark, base_dir, params).forecasts_two_feature)
 
 
 def meter_forecast_arrays(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Per meter, its test-day forecasts in date order."""
-    return models.forecast_arrays(_run(spark, base_dir, params).forecasts)
+    return models.forecast_arrays(_stored_run(spark, base_dir, params).forecasts)
 
 
 def meter_r2(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Test-window R^2 and coefficients of each two-feature model."""
-    return _run(spark, base_dir, params).r2_two_feature()
+    return _stored_run(spark, base_dir, params).r2_two_feature()
 
 
 def meter_r2_full(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """Test-window R^2 of each 52-feature model."""
-    return _run(spark, base_dir, params).r2_full()
+    return _stored_run(spark, base_dir, params).r2_full()
 
 
 def site_forecast_daily(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
@@ -294,7 +299,7 @@ def site_forecast_daily(spark: SparkSession, base_dir: str, params: RunParams |
     meter and account) so a read counts once, the run's global cutoff, and
     each meter's 52-feature fit; capacity planning reads the site totals.
     """
-    run = _run(spark, base_dir, params)
+    run = _stored_run(spark, base_dir, params)
     rows = training.complete_rows(run.clean_split[1])
     return models.site_forecast_daily(models.predict(rows, run.meter_fits))
 
@@ -323,14 +328,14 @@ def model_drift(
     """
     p = params or RunParams()
     earlier = replace(p, as_of=p.as_of - dt.timedelta(days=days_between))
-    now = _run(spark, base_dir, p)
-    before = _run(spark, base_dir, earlier)
+    now = _stored_run(spark, base_dir, p)
+    before = _stored_run(spark, base_dir, earlier)
     return models.model_drift(before.scored_fits(), now.scored_fits(), FEATURES)
 
 
 def publish_models(spark: SparkSession, base_dir: str, params: RunParams | None = None) -> DataFrame:
     """The model table as one CSV file with header in a new folder, read back."""
     out = new_output_folder(spark, "models_csv")
-    write_single_csv(_run(spark, base_dir, params).meter_models, out)
+    write_single_csv(_stored_run(spark, base_dir, params).meter_models, out)
     return read_csv_table(spark, out, MODEL_SCHEMA)
 

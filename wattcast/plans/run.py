@@ -12,7 +12,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.operators import locations, models, readings, training, weather
@@ -26,6 +26,12 @@ from wattcast.settings import (
     TEST_DAYS,
 )
 from wattcast.sources import read_tables
+from wattcast.sources.schemas import TRAINING_SCHEMA
+from wattcast.sources.shared import new_output_folder
+from wattcast.sources.sinks import read_parquet_table, write_parquet_table
+
+#: Largest number of site-days, of 400 bytes each, that is broadcast into the training join.
+BROADCAST_SITE_DAYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,8 @@ class ModelRun:
 
     tables: dict[str, DataFrame]
     params: RunParams = field(default_factory=RunParams)
+    #: Where the run keeps the tables it has written; None for a run that writes none.
+    folder: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base_dir: str, params: RunParams | None = None) -> "ModelRun":
@@ -77,6 +85,23 @@ class ModelRun:
     def nearest_unique(self) -> DataFrame:
         return locations.nearest_site(self.pair_distance, ties="first")
 
+    # A join with usage rows keeps only meters with reads, so the training tables take the
+    # sites of all premises and leave out the second scan of the reads.
+    @cached_property
+    def premise_distance(self) -> DataFrame:
+        premises = locations.premise_locations(self.tables["service_points"])
+        return locations.pair_distance(premises, self.sites, self.params.site_ids)
+
+    @cached_property
+    def premise_sites(self) -> DataFrame:
+        """Nearest served site(s) of every premise, ties kept."""
+        return locations.nearest_site(self.premise_distance, ties="all")
+
+    @cached_property
+    def premise_site(self) -> DataFrame:
+        """The nearest served site of every premise, ties to the smallest code."""
+        return locations.nearest_site(self.premise_distance, ties="first")
+
     # -- weather ------------------------------------------------------------
     @cached_property
     def hourly(self) -> DataFrame:
@@ -87,51 +112,73 @@ class ModelRun:
     def wide(self) -> DataFrame:
         return weather.degree_hours_wide(self.hourly)
 
+    @cached_property
+    def usage_weather(self) -> DataFrame:
+        """The wide degree-hours of days that can have usage, broadcast if sites and lookback bound them enough."""
+        p = self.params
+        days = self.wide.where(F.col("date") <= F.lit(p.as_of))
+        return F.broadcast(days) if len(p.site_ids) * (p.lookback_days + 1) <= BROADCAST_SITE_DAYS else days
+
     # -- training table and split -------------------------------------------
     @cached_property
     def training(self) -> DataFrame:
         p = self.params
-        return training.training_table(self.usage, self.nearest, self.wide, p.as_of, p.event_start)
+        return training.training_table(self.usage, self.premise_sites, self.usage_weather, p.as_of, p.event_start)
 
     @cached_property
     def training_clean(self) -> DataFrame:
         p = self.params
         return training.training_table(
-            self.usage, self.nearest_unique, self.wide, p.as_of, p.event_start,
+            self.usage, self.premise_site, self.usage_weather, p.as_of, p.event_start,
             on=("meter_number", "account_id"),
         )
 
-    @cached_property
-    def clean_split(self) -> tuple[DataFrame, DataFrame]:
-        """Clean training rows split at the run's global cutoff (that of ``training``)."""
-        cut = training.cutoff_date(self.training, self.params.test_days)
-        rows = self.training_clean
-        if cut is None:
-            return rows, rows
-        return rows.where(F.col("date") < F.lit(cut)), rows.where(F.col("date") >= F.lit(cut))
-
-    def with_training(self, rows: DataFrame) -> "ModelRun":
-        """The same run with ``rows`` (for example a written copy) as its training table."""
-        other = ModelRun(self.tables, self.params)
-        other.__dict__["training"] = rows
+    def stored(self, folder: str | None = None) -> "ModelRun":
+        """The same run with its training table written once to ``folder``, by default a new shared one.
+
+        The newest date is observed while the rows are written, so the split needs no
+        pass of its own.  Fits are written beside the table when first used.
+        """
+        folder = folder or new_output_folder(self.tables["meter_reads"].sparkSession, "model-run")
+        seen = Observation()
+        rows = self.training.observe(seen, F.max("date").cast("string").alias("newest"))
+        write_parquet_table(rows, f"{folder}/training", TRAINING_SCHEMA)
+        other = ModelRun(self.tables, self.params, folder)
+        newest = seen.get["newest"]
+        other.__dict__["training"] = read_parquet_table(rows.sparkSession, f"{folder}/training", TRAINING_SCHEMA)
+        other.__dict__["cutoff"] = dt.date.fromisoformat(newest) - dt.timedelta(days=self.params.test_days) if newest else None
         return other
 
+    def _kept(self, table: DataFrame, name: str) -> DataFrame:
+        """``table`` written to the run's folder and read back, or as it is in a run without one."""
+        if self.folder is None:
+            return table
+        write_parquet_table(table, f"{self.folder}/{name}")
+        return table.sparkSession.read.schema(table.schema).parquet(f"{self.folder}/{name}")
+
     def with_usage(self, rows: DataFrame) -> "ModelRun":
         """The same run with ``rows`` as its usage rows."""
         other = ModelRun(self.tables, self.params)
         other.__dict__["usage"] = rows
         return other
 
-    def split(self, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        return training.temporal_split(self.training if rows is None else rows, self.params.test_days)
+    @cached_property
+    def cutoff(self) -> dt.date | None:
+        """First test day: the newest training date less the test days."""
+        return training.cutoff_date(self.training, self.params.test_days)
+
+    @cached_property
+    def clean_split(self) -> tuple[DataFrame, DataFrame]:
+        """Clean training rows split at the run's global cutoff (that of ``training``)."""
+        return training.split_at(self.training_clean, self.cutoff)
 
     @cached_property
     def train(self) -> DataFrame:
-        return self.split()[0]
+        return training.split_at(self.training, self.cutoff)[0]
 
     @cached_property
     def test(self) -> DataFrame:
-        return self.split()[1]
+        return training.split_at(self.training, self.cutoff)[1]
 
     @cached_property
     def complete_train(self) -> DataFrame:
@@ -145,7 +192,7 @@ class ModelRun:
     @cached_property
     def meter_fits(self) -> DataFrame:
         """One 52-feature fit per meter (meter_number, coefficients, intercept, n_train)."""
-        return models.fit_meter_models(self.complete_train, FEATURES)
+        return self._kept(models.fit_meter_models(self.complete_train, FEATURES), "fits")
 
     @cached_property
     def meter_models(self) -> DataFrame:
@@ -155,7 +202,7 @@ class ModelRun:
     @cached_property
     def day_fits(self) -> DataFrame:
         """One fit per meter on the day totals hdd_day, cdd_day."""
-        return models.fit_meter_models(training.with_day_totals(self.complete_train), DAY_FEATURES)
+        return self._kept(models.fit_meter_models(training.with_day_totals(self.complete_train), DAY_FEATURES), "day-fits")
 
     @cached_property
     def meter_models_two_feature(self) -> DataFrame:

@@ -7,6 +7,8 @@ changed upstream file fails loudly instead of shifting types downstream.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DateType,
@@ -80,16 +82,19 @@ def read_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, base_dir, name) for name in SCHEMAS}
 
 
-def refresh_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """Drop cached metadata of a catalog table, then read it.
+def read_catalog_tables(spark: SparkSession, names: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The four raw tables from the session catalog; ``names`` gives the catalog name of each.
 
-    Catalog tables written by other jobs (new snapshots, new files) are only
-    seen after a refresh; the columns are then checked against the declared
-    schema of the raw table of that name when there is one.
+    Cached metadata is dropped first, since files or snapshots written by other
+    jobs are only seen after a refresh.  Columns are cast to the declared schema;
+    a missing one fails, further ones are left out.
     """
-    spark.catalog.refreshTable(name)
-    df = spark.read.table(name)
-    short = name.rsplit(".", 1)[-1]
-    if short in SCHEMAS:
-        df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[short]])
-    return df
+    missing = SCHEMAS.keys() - names.keys()
+    if missing:
+        raise ValueError(f"no catalog name for: {', '.join(sorted(missing))}")
+    tables = {}
+    for table, schema in SCHEMAS.items():
+        spark.catalog.refreshTable(names[table])
+        df = spark.read.table(names[table])
+        tables[table] = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    return tables
