@@ -149,14 +149,20 @@ def sound_usage(
     as_of: dt.date,
     lookback_days: int = LOOKBACK_DAYS,
     account_class: str = RESIDENTIAL_CLASS,
+    keep_faulty: bool = False,
 ) -> DataFrame:
-    """Usage rows like :func:`register_usage`, one per meter and day: the newest read that is neither negative nor stuck."""
+    """Usage rows like :func:`register_usage`, one per meter and day: the newest read with a value.
+
+    Negative and stuck-register reads don't count, unless ``keep_faulty`` is set.
+    """
     sound = reads.where(
         (F.col("account_determination_code") == F.lit(account_class))
         & F.col("meter_number").isNotNull()
         & F.col("meter_read_time").between(F.lit(lookback_start(as_of, lookback_days)), F.lit(as_of))
-        & (F.col("usage") >= 0) & (F.col("usage") != STUCK_USAGE) & F.col("multiplier").isNotNull()
+        & F.col("usage").isNotNull() & F.col("multiplier").isNotNull()
     )
+    if not keep_faulty:
+        sound = sound.where((F.col("usage") >= 0) & (F.col("usage") != STUCK_USAGE))
     keys = ["meter_number", "meter_read_time"]
     newest = latest_per_key(sound, keys, ["loaded_at", "read_id"], [*keys, "contract_account_id", "company_code", "usage", "multiplier"])
     return newest.select(

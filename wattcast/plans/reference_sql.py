@@ -35,6 +35,15 @@ USAGE = f"""usage as (
     and meter_read_time between {START} and {AS_OF}
 )"""
 
+# The newest sound read of each meter and day.
+SOUND = f"""sound as (
+  select meter_number, meter_read_time as date, contract_account_id as read_account_id, usage * multiplier as kwh
+  from meter_reads
+  where account_determination_code = 'R' and meter_number is not null and usage >= 0 and usage <> 99999
+    and multiplier is not null and meter_read_time between {START} and {AS_OF}
+  qualify row_number() over (partition by meter_number, meter_read_time order by loaded_at desc, read_id desc) = 1
+)"""
+
 LOCATIONS = """locations as (
   select distinct contract_account_id as account_id, material_serial_number as meter_number,
          company_code, service_location_latitude as lat, service_location_longitude as long
@@ -371,4 +380,8 @@ from (
     "weather_merge": """select site_id, date_hr_lwt, surf_temp_fht, min(received_at) as first_received
 from weather_hourly group by site_id, date_hr_lwt, surf_temp_fht""",
     "nearest_site_merge": _with(*_SITES_CHAIN, NEAREST) + "select * from nearest",
+    "usage_by_holder": _with(SOUND) + """select s.meter_number, s.date, p.contract_account_id as account_id, s.read_account_id, s.kwh
+        from sound s join service_points p on p.material_serial_number = s.meter_number
+          and s.date >= p.move_in_date and (p.move_out_date is null or s.date <= p.move_out_date)
+        qualify row_number() over (partition by s.meter_number, s.date order by p.move_in_date desc, p.service_point_id desc) = 1""",
 }

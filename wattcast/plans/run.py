@@ -112,24 +112,32 @@ class ModelRun:
     def wide(self) -> DataFrame:
         return weather.degree_hours_wide(self.hourly)
 
-    @cached_property
-    def usage_weather(self) -> DataFrame:
-        """The wide degree-hours of days that can have usage, broadcast if sites and lookback bound them enough."""
+    def of_usage_days(self, site_days: DataFrame) -> DataFrame:
+        """Rows of ``site_days`` (one per airport and date) on days that can have usage, to be joined with usage.
+
+        They are broadcast if the number of sites and days is small enough.
+        """
         p = self.params
-        days = self.wide.where(F.col("date") <= F.lit(p.as_of))
+        days = site_days.where(F.col("date") <= F.lit(p.as_of))
         return F.broadcast(days) if len(p.site_ids) * (p.lookback_days + 1) <= BROADCAST_SITE_DAYS else days
 
+    @cached_property
+    def usage_at_site(self) -> DataFrame:
+        """Usage rows as (meter_number, airport, date, usage), each at the nearest site of its account and meter."""
+        return self.usage.join(self.premise_site, ["account_id", "meter_number"]).select(
+            "meter_number", "airport", F.col("read_time").alias("date"), "usage")
+
     # -- training table and split -------------------------------------------
     @cached_property
     def training(self) -> DataFrame:
         p = self.params
-        return training.training_table(self.usage, self.premise_sites, self.usage_weather, p.as_of, p.event_start)
+        return training.training_table(self.usage, self.premise_sites, self.of_usage_days(self.wide), p.as_of, p.event_start)
 
     @cached_property
     def training_clean(self) -> DataFrame:
         p = self.params
         return training.training_table(
-            self.usage, self.premise_site, self.usage_weather, p.as_of, p.event_start,
+            self.usage, self.premise_site, self.of_usage_days(self.wide), p.as_of, p.event_start,
             on=("meter_number", "account_id"),
         )
 
