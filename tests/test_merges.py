@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from wattcast.operators.locations import site_locations
 from wattcast.sources.shared import new_output_folder
 from wattcast.sources.sinks import read_csv_table, write_single_csv
-from wattcast.streaming import nearest
-from wattcast.streaming.merge import merge_into, replace_key_rows, target_rows
+from wattcast.streaming import merge, nearest
+from wattcast.streaming.merge import latest_per_key, merge_into, merged_batches, record_batch, replace_key_rows, table_state, target_rows
 
 SCHEMA = StructType([StructField("key", StringType()), StructField("value", LongType())])
 
 
-def test_deleting_the_last_row_of_a_bucket_empties_it(spark):
+def test_deleting_the_last_row_of_a_part_empties_it(spark):
     path = new_output_folder(spark, "merge-test")
     rows = spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA)
     merge_into(spark, path, SCHEMA, ["key"], rows, replace_key_rows(["key"], rows), 16)
@@ -58,3 +60,52 @@ def test_nearest_sites_are_complete_after_a_stop_between_the_merges(spark, data_
     assert expected.count() > 0
     assert nearest.nearest_table(spark, root).exceptAll(expected).isEmpty()
     assert expected.exceptAll(nearest.nearest_table(spark, root)).isEmpty()
+
+
+DAY_SCHEMA = StructType([StructField("key", StringType()), StructField("day", DateType()), StructField("value", LongType())])
+
+
+def merge_days(spark, path: str, *rows: tuple[str, str, int]) -> None:
+    df = spark.createDataFrame([(k, dt.date.fromisoformat(d), v) for k, d, v in rows], DAY_SCHEMA)
+    merge_into(spark, path, DAY_SCHEMA, ["key", "day"], df, latest_per_key(["key", "day"], ["value"]), 2, month="day")
+
+
+def stored_days(spark, path: str) -> set[tuple[str, str, int]]:
+    return {(r.key, str(r.day), r.value) for r in target_rows(spark, path, DAY_SCHEMA).collect()}
+
+
+def test_a_merge_leaves_other_months_alone(spark):
+    path = new_output_folder(spark, "merge-test")
+    merge_days(spark, path, *[(f"k{i}", f"2026-0{m}-03", i) for i in range(20) for m in (1, 2, 3)])
+    before, files = table_state(spark, path)[1], set(target_rows(spark, path, DAY_SCHEMA).inputFiles())
+    merge_days(spark, path, ("k1", "2026-02-03", 100), ("new", "2026-02-04", 5))
+    after = table_state(spark, path)[1]
+    assert {part for part in before if before[part] != after[part]} <= {part for part in after if part.startswith("2026-02")}
+    now = set(target_rows(spark, path, DAY_SCHEMA).inputFiles())
+    assert all("_part=2026-02" in file for file in files ^ now) and files & now
+    rows = stored_days(spark, path)
+    assert len(rows) == 61 and {("k1", "2026-02-03", 100), ("k1", "2026-01-03", 1), ("new", "2026-02-04", 5)} <= rows
+
+
+def test_a_stop_before_the_new_state_is_published_loses_nothing(spark, monkeypatch):
+    path = new_output_folder(spark, "merge-test")
+    merge_days(spark, path, ("a", "2026-01-01", 1), ("b", "2026-01-01", 2))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "_publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_days(spark, path, ("a", "2026-01-01", 3))
+    assert stored_days(spark, path) == {("a", "2026-01-01", 1), ("b", "2026-01-01", 2)}
+    merge_days(spark, path, ("a", "2026-01-01", 3))
+    assert stored_days(spark, path) == {("a", "2026-01-01", 3), ("b", "2026-01-01", 2)}
+
+
+def test_batches_are_looked_up_by_id(spark):
+    path = new_output_folder(spark, "merge-test")
+    assert merged_batches(spark, path, ["1"]) == set()
+    for batch in ("1", "2", "2"):
+        record_batch(spark, path, batch)
+    assert merged_batches(spark, path, ["2", "3"]) == {"2"}

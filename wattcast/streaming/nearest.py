@@ -1,6 +1,6 @@
 """Nearest-site table kept current as premises and reads arrive.
 
-State kept beside the target (all bucketed Parquet tables, see ``merge``):
+State kept beside the target (see ``merge``):
 
 * ``locations``: every distinct premise location (account, meter, company,
   coordinate text) seen so far;
@@ -127,7 +127,7 @@ def replay_premises(
     site_ids: Sequence[str] = SERVED_SITES,
 ) -> list[str]:
     """Merge (batch id, premise rows, reads) batches in order; skip merged ones."""
-    done = merged_batches(spark, root)
+    done = merged_batches(spark, root, [batch_id for batch_id, _, _ in batches])
     merged = []
     for batch_id, sp, reads in batches:
         if batch_id in done:

@@ -61,7 +61,9 @@ OUTPUT_COLUMNS = (
     "account_determination_code", "kwh", "loaded_at",
 )
 
-DEFAULT_BUCKETS = 16
+#: Hash parts of each month.
+DEFAULT_BUCKETS = 4
+FILES_PER_BATCH = 1_000
 
 
 def _current_rows(reads: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def merge_reads(
     """
     merge_into(
         spark, target, CURRENT_USAGE_SCHEMA, KEYS, _current_rows(reads),
-        latest_per_key(KEYS, ORDER), buckets,
+        latest_per_key(KEYS, ORDER), buckets, month="meter_read_time",
     )
     orphan = reads.where(F.col("meter_number").isNull())
     merge_into(
@@ -109,9 +111,9 @@ def replay_reads(
     resumes after the last recorded batch; a recorded batch merged again
     would change nothing.
     """
-    done = merged_batches(spark, target)
-    merged = []
-    for batch_id, rows in arrival_batches(reads, "loaded_at", months):
+    batches, merged = arrival_batches(reads, "loaded_at", months), []
+    done = merged_batches(spark, target, [batch_id for batch_id, _ in batches])
+    for batch_id, rows in batches:
         if batch_id in done:
             continue
         merge_reads(spark, rows, target, aside, buckets)
@@ -126,7 +128,7 @@ def start_usage_stream(
     target: str,
     aside: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Stream raw read files from ``landing`` into the current-usage table.

@@ -60,7 +60,9 @@ WIDE_SCHEMA = StructType(
     + [StructField(c, DoubleType(), True) for c in DEGREE_COLUMNS]
 )
 
-DEFAULT_BUCKETS = 16
+#: Hash parts of each month; the weather of all stations is small.
+DEFAULT_BUCKETS = 1
+FILES_PER_BATCH = 1_000
 
 
 def _first_arrival(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def _reports(raw: DataFrame) -> DataFrame:
 
 def merge_weather(spark: SparkSession, raw: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one batch of raw hourly reports into the weather table at ``target``."""
-    merge_into(spark, target, WEATHER_SCHEMA, REPORT_KEYS, _reports(raw), _first_arrival, buckets)
+    merge_into(spark, target, WEATHER_SCHEMA, REPORT_KEYS, _reports(raw), _first_arrival, buckets, month="date_hr_lwt")
 
 
 def weather_table(spark: SparkSession, target: str) -> DataFrame:
@@ -85,9 +87,9 @@ def replay_weather(
     spark: SparkSession, raw: DataFrame, target: str, months: int = 3, buckets: int = DEFAULT_BUCKETS
 ) -> Sequence[str]:
     """Merge ``raw`` batch by batch in ``received_at`` order; skip merged batches."""
-    done = merged_batches(spark, target)
-    merged = []
-    for batch_id, rows in arrival_batches(raw, "received_at", months):
+    batches, merged = arrival_batches(raw, "received_at", months), []
+    done = merged_batches(spark, target, [batch_id for batch_id, _ in batches])
+    for batch_id, rows in batches:
         if batch_id in done:
             continue
         merge_weather(spark, rows, target, buckets)
@@ -134,7 +136,7 @@ def update_degree_hours(
     wide = weather.degree_hours_wide(hourly)
     merge_into(
         spark, wide_target, WIDE_SCHEMA, ("airport", "date"), touched,
-        replace_key_rows(("airport", "date"), wide), buckets,
+        replace_key_rows(("airport", "date"), wide), buckets, month="date",
     )
 
 
@@ -149,7 +151,7 @@ def start_degree_hours_stream(
     wide_target: str,
     checkpoint: str,
     params: RunParams | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Stream raw hourly report files from ``landing`` into the wide table.
