@@ -27,9 +27,12 @@ from wattcast.llm.corpus import only, utf8
 from wattcast.llm.wordhash import mixed, powers, text_groups
 
 WINDOW_BYTES = 50
-ANCHOR_BYTES = 16
-#: Text whose anchors are matched in one task (about one anchor in 18 bytes, 6 bytes each).
+#: Long enough that most strings shared by chance are shorter.
+ANCHOR_BYTES = 33
+#: Text whose anchors are matched in one task (about one anchor in 10 bytes, 6 bytes each).
 PART_BYTES = 50_000_000
+#: Passages compared at once; their suffixes are sorted fastest where they fit a processor's cache.
+TILE_BYTES = 500_000
 _LONGEST_RUN = 512
 _GROUP_BYTES = 1 << 18
 _BYTE_VALUES = np.random.default_rng(22).integers(1, 1 << 64, 256, np.uint64)
@@ -76,14 +79,14 @@ def _places(anchors: np.ndarray, parts: int) -> np.ndarray:
     return ((anchors >> np.uint64(32)) % np.uint64(parts) << np.uint64(32)) | (anchors & np.uint64(0xFFFFFFFF))
 
 
-def _packed(part, places, rows, ids, numbers) -> tuple:
+def _packed(source, part, places, rows, ids, numbers) -> tuple:
     """One output row: places by document, and each document's id, text number and count."""
     first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    return (part, places.astype("<u8" if part < 0 else "<u4").tobytes(), ids[rows[first]].tobytes(), numbers[rows[first]].tobytes(),
+    return (source, part, places.astype("<u8" if part < 0 else "<u4").tobytes(), ids[rows[first]].tobytes(), numbers[rows[first]].tobytes(),
             np.diff(np.append(first, len(rows))).astype("<u4").tobytes())
 
 
-_PACKED = "part bigint, places binary, ids binary, numbers binary, counts binary"
+_PACKED = "source bigint, part bigint, places binary, ids binary, numbers binary, counts binary"
 
 
 def _table(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
@@ -108,51 +111,61 @@ def _list_anchors(window: int, parts: int):
             holder = np.append(True, places[1:] != places[:-1])[:len(places)]
             shared = ~holder
             shared[:-1] |= ~holder[1:]
-            out = []
+            # Names the batch; if two had the same name, they would only be unpacked together.
+            source, out = int(numbers[0]) if len(numbers) else 0, []
             if shared.any():
                 by_row = np.argsort(rows[shared], kind="stable")
-                out.append(_packed(-1, places[shared][by_row], rows[shared][by_row], ids, numbers))
+                out.append(_packed(source, -1, places[shared][by_row], rows[shared][by_row], ids, numbers))
             places, rows = places[holder], rows[holder]
             part = (places >> np.uint64(32)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(part)) + 1
             for own, whose in zip(np.split(places, cuts), np.split(rows, cuts)):
                 if len(own):
                     by_row = np.argsort(whose, kind="stable")
-                    out.append(_packed(int(own[0] >> np.uint64(32)), own[by_row] & np.uint64(0xFFFFFFFF), whose[by_row], ids, numbers))
-            yield _table(out, ["part", "places", "ids", "numbers", "counts"], [pa.int64(), *[pa.binary()] * 4])
+                    out.append(_packed(source, int(own[0] >> np.uint64(32)), own[by_row] & np.uint64(0xFFFFFFFF), whose[by_row], ids, numbers))
+            yield _table(out, ["source", "part", "places", "ids", "numbers", "counts"], [*[pa.int64()] * 2, *[pa.binary()] * 4])
 
     return anchors
 
 
-def _unpacked(batch: pa.RecordBatch, kind: str) -> tuple[np.ndarray, ...]:
-    columns = [np.frombuffer(b"".join(batch.column(c).to_pylist()), k)
+def _unpacked(batches: Iterable[pa.RecordBatch], kind: str) -> tuple[np.ndarray, ...]:
+    """Places, ids, numbers and counts of all rows in a row."""
+    table = pa.Table.from_batches(batches)
+    columns = [np.frombuffer(b"".join(table.column(c).to_pylist()), k)
                for c, k in (("places", kind), ("ids", np.int64), ("numbers", np.int64), ("counts", "<u4"))]
     return columns[0].astype(np.uint64), columns[1], columns[2], columns[3].astype(np.int64)
 
 
-_SHARED = "id bigint, number bigint, places binary"
-
-
-def _by_document(places, ids, numbers, counts) -> pa.RecordBatch:
-    ends = np.cumsum(counts)
-    rows = [(i, n, p.tobytes()) for i, n, p in zip(ids.tolist(), numbers.tolist(), np.split(places, ends[:-1])) if len(p)]
-    return _table(rows, ["id", "number", "places"], [pa.int64(), pa.int64(), pa.binary()])
+def _shared_across(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A part's places that several documents share, one row for each source that has any."""
+    batches = list(batches)
+    places, ids, numbers, counts = _unpacked(batches, "<u4")
+    _, which, times = np.unique(places, return_inverse=True, return_counts=True)
+    shared = times[which] > 1
+    places = places | np.uint64(key[0].as_py() << 32)
+    documents, place, out = 0, 0, []
+    for batch in batches:
+        for source, packed in zip(batch.column("source").to_pylist(), batch.column("counts").to_pylist()):
+            rows = np.repeat(np.arange(documents, documents + len(packed) // 4), np.frombuffer(packed, "<u4"))
+            own = slice(place, place + len(rows))
+            if shared[own].any():
+                out.append(_packed(source, -1, places[own][shared[own]], rows[shared[own]], ids, numbers))
+            documents, place = documents + len(packed) // 4, place + len(rows)
+    yield _table(out, ["source", "part", "places", "ids", "numbers", "counts"], [*[pa.int64()] * 2, *[pa.binary()] * 4])
 
 
-def _shared_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            yield _by_document(*_unpacked(batch, "<u8"))
+_SHARED = "id bigint, number bigint, places binary"
 
 
-def _shared_across(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [_unpacked(b, "<u4") for b in batches]
-    places, ids, numbers, counts = (np.concatenate(c) for c in zip(*parts))
-    values, which, times = np.unique(places, return_inverse=True, return_counts=True)
-    shared = times[which] > 1
-    kept = np.add.reduceat(shared.astype(np.int64), np.cumsum(counts) - counts)
-    places = places[shared] | np.uint64(key[0].as_py() << 32)
-    yield _by_document(places, ids[kept > 0], numbers[kept > 0], kept[kept > 0])
+def _by_document(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All shared places of each document of a source."""
+    places, ids, numbers, counts = _unpacked(batches, "<u8")
+    ids, numbers = np.repeat(ids, counts), np.repeat(numbers, counts)
+    order = np.lexsort((numbers, ids))
+    places, ids, numbers = places[order], ids[order], numbers[order]
+    first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (numbers[1:] != numbers[:-1])))
+    rows = [(i, n, p.tobytes()) for i, n, p in zip(ids[first].tolist(), numbers[first].tolist(), np.split(places, first[1:]))]
+    yield _table(rows, ["id", "number", "places"], [pa.int64(), pa.int64(), pa.binary()])
 
 
 _PASSAGES = "tile bigint, id bigint, number bigint, start bigint, end bigint, passage binary"
@@ -182,7 +195,7 @@ def _cut_passages(window: int, parts: int):
                 places = _places(anchors, parts)
                 bounds = np.searchsorted(texts, np.arange(len(offsets)))
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-                    shared = np.frombuffer(b"".join(batch.column("places")[first + i].as_py()), np.uint64)
+                    shared = np.frombuffer(batch.column("places")[first + i].as_py(), np.uint64)
                     for r in (a + np.flatnonzero(np.isin(places[a:b], shared))).tolist():
                         start, end = int(starts[r]), int(starts[r] + lengths[r] + window - 1)
                         passages.setdefault(data[start:end].tobytes(), []).append(
@@ -201,22 +214,26 @@ def _cut_passages(window: int, parts: int):
     return cut
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in order, by doubling the sorted length; the text ends with a unique smallest symbol."""
-    key, length = symbols.astype(np.int64), 1
-    while length < 4:  # packs the first symbols (9 bits each) into the first key
-        key = (key << (9 * length)) | np.append(key[length:], np.zeros(min(length, len(key)), np.int64))[:len(key)]
-        length *= 2
+def suffix_order(symbols: np.ndarray, length: int) -> np.ndarray:
+    """Starts of all suffixes in the order of at least their first ``length`` symbols, by doubling the sorted length.
+
+    Symbols are below 512, and the text ends with a unique smallest one.  Suffixes
+    that agree in more symbols may stand in any order.
+    """
+    key, known = np.zeros(len(symbols), np.int64), 7  # as many symbols of 9 bits as fit a key
+    for k in range(known):
+        key <<= 9
+        key[:max(0, len(key) - k)] |= symbols[k:]
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranked = key[order]
         new = np.append(False, ranked[1:] != ranked[:-1])
         rank = np.empty(len(key), np.int64)
         rank[order] = np.cumsum(new)
-        if rank[order[-1]] == len(key) - 1:
+        if known >= length or rank[order[-1]] == len(key) - 1:
             return order
-        key = (rank << 32) | np.append(rank[length:] + 1, np.zeros(min(length, len(key)), np.int64))[:len(key)]
-        length *= 2
+        key = (rank << 32) | np.append(rank[known:] + 1, np.zeros(min(known, len(key)), np.int64))[:len(key)]
+        known *= 2
 
 
 def separated_rows(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -226,36 +243,38 @@ def separated_rows(symbols: np.ndarray, order: np.ndarray, length: int) -> np.nd
     to the row of the suffix one symbol shorter.  Prepending a symbol to all
     strings of one length splits the rows whose shorter suffixes were split
     before, so common prefixes come out by increasing value, and rows still
-    together after ``length`` steps need no further look.
+    together after ``length`` steps need no further look.  The order must cover
+    more than ``length`` symbols.
     """
     transform = symbols[order - 1]
     shorter = np.argsort(transform, kind="stable")
     first = symbols[order]
     split = np.append(True, first[1:] != first[:-1])
     together = np.flatnonzero(~split)
+    own, above = shorter[together], shorter[together - 1]
     for _ in range(length - 1):
         if not len(together):
             break
         interval = np.cumsum(split, dtype=np.int32)
-        apart = interval[shorter[together]] != interval[shorter[together - 1]]
+        apart = interval[own] != interval[above]
         split[together[apart]] = True
-        together = together[~apart]
+        together, own, above = together[~apart], own[~apart], above[~apart]
     return split
 
 
-def earliest_holders(passages: list[bytes], ids: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each window of each passage, the smallest id among the passages that contain it."""
+def earliest_holders(passages: list[bytes], ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of all passages in a row, the smallest id among those that contain it; first and last window of each passage."""
     lengths = np.array([len(p) for p in passages])
     ends = np.cumsum(lengths + 1)
     symbols = np.frombuffer(b"\0".join(passages) + b"\0\0", np.uint8).astype(np.int16) + 2
     symbols[ends - 1], symbols[-1] = 1, 0
-    order = suffix_order(symbols)
+    order = suffix_order(symbols, window + 1)
     split = separated_rows(symbols, order, window)
     holder = np.append(np.repeat(ids, lengths + 1), np.iinfo(np.int64).max)
     starts = np.flatnonzero(split)
     least = np.empty(len(symbols), np.int64)
     least[order] = np.repeat(np.minimum.reduceat(holder[order], starts), np.diff(np.append(starts, len(order))))
-    return [least[end - n - 1:end - window] for end, n in zip(ends.tolist(), lengths.tolist())]
+    return least, ends - lengths - 1, ends - window
 
 
 def _runs(hit: np.ndarray) -> np.ndarray:
@@ -269,12 +288,15 @@ def _compare_passages(window: int):
         earliest: dict[bytes, int] = {}
         for passage, i, _, _ in rows:
             earliest[passage] = min(i, earliest.get(passage, i))
-        passages = list(earliest)
-        holders = dict(zip(passages, earliest_holders(passages, np.array([earliest[p] for p in passages], np.int64), window)))
+        passages = {passage: k for k, passage in enumerate(earliest)}
+        holders, first, last = earliest_holders(list(passages), np.array(list(earliest.values()), np.int64), window)
+        least = np.minimum.reduceat(holders, np.column_stack([first, last]).ravel())[::2].tolist()
         found: dict[tuple, list] = {}
         for passage, i, n, start in rows:
-            for a, b in _runs(holders[passage] < i).tolist():
-                found.setdefault((i, n), []).append((start + a, start + b + window - 1))
+            k = passages[passage]
+            if least[k] < i:
+                for a, b in _runs(holders[first[k]:last[k]] < i).tolist():
+                    found.setdefault((i, n), []).append((start + a, start + b + window - 1))
         yield _table([(*document, a, b) for document, spans in found.items() for a, b in united(spans)], ["id", "number", "start", "end"], [pa.int64()] * 4)
 
     return compare
@@ -320,12 +342,11 @@ def _repeated_spans(texts: DataFrame, window: int, part_bytes: int) -> DataFrame
     anchors = written(long.mapInArrow(_list_anchors(window, parts), _PACKED), "anchors")
     # Written first, so that Spark knows its size and need not move the texts for a short list.
     shared = written(
-        anchors.where("part < 0").mapInArrow(_shared_in_batch, _SHARED)
-        .union(anchors.where("part >= 0").groupBy("part").applyInArrow(_shared_across, _SHARED))
-        .groupBy("id", "number").agg(F.collect_list("places").alias("places")), "shared-anchors")
+        anchors.where("part < 0").union(anchors.where("part >= 0").groupBy("part").applyInArrow(_shared_across, _PACKED))
+        .groupBy("source").applyInArrow(_by_document, _SHARED), "shared-anchors")
     passages = written(long.join(shared, ["id", "number"]).mapInArrow(_cut_passages(window, parts), _PASSAGES), "passages")
     size = passages.where("tile is not null").agg(F.sum(F.length("passage"))).first()[0] or 0
-    tile = F.pmod(F.xxhash64("tile"), F.lit(size * 10 // part_bytes + 1)).alias("tile")
+    tile = F.pmod(F.xxhash64("tile"), F.lit(size // TILE_BYTES + 1)).alias("tile")
     later = passages.where("tile is null").select("id", "number", "start", "end")
     compared = passages.where("tile is not null").withColumn("tile", tile).groupBy("tile").applyInArrow(
         _compare_passages(window), "id bigint, number bigint, start bigint, end bigint")
