@@ -28,8 +28,8 @@ from wattcast.llm.wordhash import mixed, powers, text_groups
 
 WINDOW_BYTES = 50
 #: Long enough that most strings shared by chance are shorter.
-ANCHOR_BYTES = 33
-#: Text whose anchors are matched in one task (about one anchor in 10 bytes, 6 bytes each).
+ANCHOR_BYTES = 24
+#: Text whose anchors are matched in one task (about one anchor in 14 bytes, 6 bytes each).
 PART_BYTES = 50_000_000
 #: Passages compared at once; their suffixes are sorted fastest where they fit a processor's cache.
 TILE_BYTES = 500_000
@@ -290,11 +290,14 @@ def _compare_passages(window: int):
             earliest[passage] = min(i, earliest.get(passage, i))
         passages = {passage: k for k, passage in enumerate(earliest)}
         holders, first, last = earliest_holders(list(passages), np.array(list(earliest.values()), np.int64), window)
-        least = np.minimum.reduceat(holders, np.column_stack([first, last]).ravel())[::2].tolist()
+        windows = np.column_stack([first, last]).ravel()
+        least, most = (f.reduceat(holders, windows)[::2].tolist() for f in (np.minimum, np.maximum))
         found: dict[tuple, list] = {}
         for passage, i, n, start in rows:
             k = passages[passage]
-            if least[k] < i:
+            if most[k] < i:
+                found.setdefault((i, n), []).append((start, start + len(passage)))
+            elif least[k] < i:
                 for a, b in _runs(holders[first[k]:last[k]] < i).tolist():
                     found.setdefault((i, n), []).append((start + a, start + b + window - 1))
         yield _table([(*document, a, b) for document, spans in found.items() for a, b in united(spans)], ["id", "number", "start", "end"], [pa.int64()] * 4)
