@@ -25,10 +25,10 @@ FILTER_BITS = 1 << 24
 #: Mean log ratio from which a document is kept.
 KEPT_FROM = -0.25
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_SPACES = " \t\n\x0b\x0c\r"
-_SYMBOLS = "#*$%&|<>"
-_TOKEN = r"[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_]+"
+# '++' takes as much as '+' but keeps no way back, which these patterns never need.
+_WORD = r"[^\x20\x09-\x0D]++"
+_SYMBOL = r"[#*$%&|<>]"
+_TOKEN = r"[\p{L}\p{N}_]++|[^\s\p{L}\p{N}_]++"
 
 
 def _all(text: str, pattern: str) -> Column:
@@ -47,7 +47,7 @@ def _joined_with_next(left: str | Column, right: str, by: int, join: Callable[..
 
 def _repeated_words(words: str, windows: str) -> Column:
     """Words inside windows of three whose hash stands twice or more in ``windows``."""
-    numbered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    numbered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     # The sorted array is bound to a variable, so that it is built once.
     found = F.transform(F.array(numbered), lambda s: F.filter(
         s, lambda x, k: (x["h"] == F.get(s, k - 1)["h"]) | (x["h"] == F.get(s, k + 1)["h"])))[0]
@@ -60,8 +60,7 @@ def text_counts(documents: DataFrame) -> DataFrame:
 
     NULL is the empty text, whose counts are all 0.
     """
-    bare = F.translate("text", _SPACES, "")
-    lines = F.filter(F.split("text", "\n"), lambda line: F.translate(line, _SPACES, "") != "")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
 
     def hashed(a: Column, b: Column) -> Column:
         return F.xxhash64(a, b)
@@ -75,8 +74,8 @@ def text_counts(documents: DataFrame) -> DataFrame:
     kept = [c for c in documents.columns]
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length(bare),
-        "n_symbols": F.length("text") - F.length(F.translate("text", _SYMBOLS, "")),
+        "word_chars": F.length(F.array_join("words", "")),
+        "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words("words", "windows"),
     }
