@@ -413,3 +413,33 @@ def backtest_months(rows: DataFrame, year: int, features: Sequence[str] = FEATUR
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     inputs = rows.select("meter_number", "date", *features, "usage").repartition(parts, "meter_number")
     return inputs.groupBy("meter_number").applyInPandas(run, BACKTEST_SCHEMA)
+
+
+def load_in_other_weather(rows: DataFrame, meter_models: DataFrame, site_days: DataFrame) -> DataFrame:
+    """Daily load per site: metered, fitted, and fitted with the degree-hours of ``site_days`` instead.
+
+    ``rows`` are complete, one per meter and day.  The models are linear, so a site-day
+    needs only the sum of its meters' coefficients to move from one weather to the
+    other: the other degree-hours meet a row per site and day, not per meter.
+    """
+    coefficients = meter_models.select("meter_number", *[F.col(c).alias(f"_b_{c}") for c in (*FEATURES, "intercept")])
+    days = rows.join(coefficients, "meter_number").groupBy("airport", "date").agg(
+        F.count("*").alias("n_meters"), F.sum("usage").alias("metered_kwh"), F.sum(forecast_column(FEATURES)).alias("fitted_kwh"),
+        *[F.sum(f"_b_{c}").alias(f"_b_{c}") for c in DEGREE_COLUMNS], *[F.any_value(c).alias(f"_x_{c}") for c in DEGREE_COLUMNS])
+    moved = [F.col(f"_b_{c}") * (F.col(c) - F.col(f"_x_{c}")) for c in DEGREE_COLUMNS]
+    return days.join(site_days, ["airport", "date"]).select(
+        "airport", "date", "n_meters", "metered_kwh", "fitted_kwh", (F.col("fitted_kwh") + sum(moved[1:], moved[0])).alias("other_kwh"))
+
+
+def project_months(customers: DataFrame, meter_models: DataFrame, months: DataFrame) -> DataFrame:
+    """Energy use of each customer in each month of ``months``.
+
+    ``customers`` hold account_id, meter_number and the keys of ``months``, which holds
+    month, days in it and the mean features of its days.  A linear model's mean
+    forecast is its forecast of the mean features, so no row per day is needed.
+    Months without features give NULL.
+    """
+    coefficients = meter_models.select("meter_number", *[F.col(c).alias(f"_b_{c}") for c in (*FEATURES, "intercept")])
+    keys = [c for c in months.columns if c in customers.columns]
+    return customers.join(coefficients, "meter_number").join(months, keys).select(
+        "account_id", "meter_number", "month", (forecast_column(FEATURES) * F.col("days")).alias("projected_kwh"))

@@ -144,6 +144,17 @@ def latest_per_key(
     return out.select(*keys, *[F.col(f"_w._v_{c}").alias(c) for c in payload])
 
 
+def _sound_reads(reads: DataFrame, first: dt.date, last: dt.date, account_class: str, keep_faulty: bool = False) -> DataFrame:
+    """Raw reads of ``account_class`` with a value, from ``first`` to ``last``."""
+    sound = reads.where(
+        (F.col("account_determination_code") == F.lit(account_class))
+        & F.col("meter_number").isNotNull()
+        & F.col("meter_read_time").between(F.lit(first), F.lit(last))
+        & F.col("usage").isNotNull() & F.col("multiplier").isNotNull()
+    )
+    return sound if keep_faulty else sound.where((F.col("usage") >= 0) & (F.col("usage") != STUCK_USAGE))
+
+
 def sound_usage(
     reads: DataFrame,
     as_of: dt.date,
@@ -155,16 +166,30 @@ def sound_usage(
 
     Negative and stuck-register reads don't count, unless ``keep_faulty`` is set.
     """
-    sound = reads.where(
-        (F.col("account_determination_code") == F.lit(account_class))
-        & F.col("meter_number").isNotNull()
-        & F.col("meter_read_time").between(F.lit(lookback_start(as_of, lookback_days)), F.lit(as_of))
-        & F.col("usage").isNotNull() & F.col("multiplier").isNotNull()
-    )
-    if not keep_faulty:
-        sound = sound.where((F.col("usage") >= 0) & (F.col("usage") != STUCK_USAGE))
+    sound = _sound_reads(reads, lookback_start(as_of, lookback_days), as_of, account_class, keep_faulty)
     keys = ["meter_number", "meter_read_time"]
     newest = latest_per_key(sound, keys, ["loaded_at", "read_id"], [*keys, "contract_account_id", "company_code", "usage", "multiplier"])
     return newest.select(
         F.col("contract_account_id").alias("account_id"), F.col("company_code").alias("opco"), "meter_number",
         (F.col("usage") * F.col("multiplier")).alias("usage"), F.col("meter_read_time").alias("read_time"))
+
+
+def month_restatement(
+    reads: DataFrame, first: dt.date, last: dt.date, closing_day: int = 3, account_class: str = RESIDENTIAL_CLASS
+) -> DataFrame:
+    """How reads loaded after a month was closed changed each meter's usage of that month.
+
+    A month closes at 00:00 UTC on the ``closing_day`` of the next one.  A day's value
+    is its newest sound read; its closing value the newest that was loaded in time.
+    Both come from one aggregate by meter and day, so a read delivered often adds
+    one row per input partition to the shuffle.
+    """
+    month = F.trunc("meter_read_time", "month")
+    closing = (F.unix_date(F.add_months(month, 1)) + (closing_day - 1)).cast("bigint") * 86_400_000_000
+    read = F.struct("loaded_at", "read_id", (F.col("usage") * F.col("multiplier")).alias("kwh"))
+    days = _sound_reads(reads, first, last, account_class).groupBy(month.alias("month"), "meter_number", "meter_read_time").agg(
+        F.max(read).alias("current"), F.max(F.when(F.unix_micros("loaded_at") < closing, read)).alias("closing"))
+    return days.groupBy("month", "meter_number").agg(
+        F.count("closing").alias("closing_days"), F.count("current").alias("current_days"),
+        F.coalesce(F.sum("closing.kwh"), F.lit(0.0)).alias("closing_kwh"), F.sum("current.kwh").alias("current_kwh"),
+        F.count_if(~F.col("closing.read_id").eqNullSafe(F.col("current.read_id"))).alias("changed_days"))

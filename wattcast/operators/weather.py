@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattcast.functions.calendar import calendar_flag_columns
 from wattcast.functions.degree_rules import (
     cooling_base,
     cooling_degree_hours,
@@ -23,7 +26,7 @@ from wattcast.functions.degree_rules import (
     heating_degree_hours,
 )
 from wattcast.operators.readings import lookback_start
-from wattcast.settings import DEGREE_BASES, DEGREE_COLUMNS, HOURS, LOOKBACK_DAYS, SERVED_SITES
+from wattcast.settings import DEGREE_BASES, DEGREE_COLUMNS, FEATURES, HOURS, LOOKBACK_DAYS, SERVED_SITES, STORM_COMPANIES
 
 
 def hourly_temps(
@@ -213,3 +216,22 @@ def filled_hours(weather: DataFrame, sites: DataFrame, distances: DataFrame, fir
     grid = served.withColumn("date", days).withColumn("hour", F.explode(F.array(*[F.lit(h) for h in HOURS])))
     return grid.join(nearest, ["airport", "date", "hour"], "left").select(
         "airport", "date", "hour", F.col("source.temp").alias("temp"), F.col("source.site_id").alias("source_site"))
+
+
+def typical_months(wide: DataFrame, year: int, event_start: dt.date) -> DataFrame:
+    """Mean features of each month of ``year`` at each site, with and without a storm season.
+
+    A day's typical degree-hours are the means of the same hour on the same day of
+    the year in ``wide``; days without a value in some hour don't count.  Returns
+    airport, storm, month, days (in the month) and the features, which are NULL in
+    months without any day that counts.
+    """
+    seen = wide.groupBy("airport", F.date_format("date", "MM-dd").alias("day")).agg(*[F.avg(c).alias(c) for c in DEGREE_COLUMNS])
+    first, last = dt.date(year, 1, 1), dt.date(year, 12, 31)
+    dates = wide.select("airport").distinct().withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last)))).withColumn(
+        "storm", F.explode(F.array(F.lit(False), F.lit(True))))
+    flags = calendar_flag_columns(F.when(F.col("storm"), STORM_COMPANIES[0]), F.col("date"), last, event_start)
+    complete = reduce(and_, [F.col(c).isNotNull() for c in DEGREE_COLUMNS])
+    days = dates.select("airport", "storm", "date", F.date_format("date", "MM-dd").alias("day"), *flags).join(seen, ["airport", "day"], "left")
+    return days.groupBy("airport", "storm", F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("days"), *[F.avg(F.when(complete, F.col(c))).alias(c) for c in FEATURES])

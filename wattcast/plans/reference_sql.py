@@ -384,4 +384,16 @@ from weather_hourly group by site_id, date_hr_lwt, surf_temp_fht""",
         from sound s join service_points p on p.material_serial_number = s.meter_number
           and s.date >= p.move_in_date and (p.move_out_date is null or s.date <= p.move_out_date)
         qualify row_number() over (partition by s.meter_number, s.date order by p.move_in_date desc, p.service_point_id desc) = 1""",
+    "month_restatement": """with sound as (
+          select distinct date_trunc('month', meter_read_time)::date as month, meter_number, meter_read_time, loaded_at, read_id,
+                 usage * multiplier as kwh, loaded_at < (date_trunc('month', meter_read_time) + interval 1 month + interval 2 day)::timestamptz as in_time
+          from meter_reads
+          where account_determination_code = 'R' and meter_number is not null and usage >= 0 and usage <> 99999
+            and multiplier is not null and meter_read_time between date '2025-01-01' and date '2026-12-31'),
+        now as (select * from sound qualify row_number() over (partition by meter_number, meter_read_time order by loaded_at desc, read_id desc) = 1),
+        closed as (select * from sound where in_time
+                   qualify row_number() over (partition by meter_number, meter_read_time order by loaded_at desc, read_id desc) = 1)
+        select n.month, n.meter_number, count(c.read_id) as closing_days, count(*) as current_days, coalesce(sum(c.kwh), 0) as closing_kwh,
+               sum(n.kwh) as current_kwh, count(*) filter (where c.read_id is distinct from n.read_id) as changed_days
+        from now n left join closed c using (meter_number, meter_read_time) group by all""",
 }
