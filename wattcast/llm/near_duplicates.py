@@ -119,13 +119,22 @@ def _first_shingles(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1
 
 
+def _bands(n: int, percent: int) -> tuple[int, int]:
+    """The size band of a set of ``n`` and the next one; similar sets have a band in common."""
+    band = math.floor(math.log(n) / math.log(100 / percent))
+    return band, band + 1
+
+
 _DESCRIBED = "n bigint, node bigint, part bigint, shingles binary, nodes binary, counts binary"
 
 
 def _described(levels, percent: int, parts: int):
     """Per document, the size and number of its set.  Per part of the shingles and batch of
     documents, the first shingles of sets, each with the first set of the batch that holds
-    it.  Sets that share one within the batch come as pairs of nodes, in part -1."""
+    it.  Sets that share one within the batch come as pairs of nodes, in part -1.
+
+    A first shingle stands for itself in one size band, so that sets of other sizes
+    don't meet by it."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +143,8 @@ def _described(levels, percent: int, parts: int):
                 shingles = ordered_set(hashes, levels.value)
                 sizes.append(len(shingles))
                 nodes.append(_set_number(shingles) if len(shingles) else None)
-                firsts.append(shingles[:_first_shingles(len(shingles), percent)] if len(shingles) else shingles)
+                first = shingles[:_first_shingles(len(shingles), percent)] if len(shingles) else shingles
+                firsts.append(np.concatenate([mixed(first + np.uint64(band)) for band in _bands(len(shingles), percent)]) if len(first) else first)
             numbers = np.array([x or 0 for x in nodes], np.int64)
             rows = np.repeat(np.arange(len(numbers)), [len(x) for x in firsts[1:]])
             shingles, first, which = np.unique(np.concatenate(firsts), return_index=True, return_inverse=True)
