@@ -36,6 +36,29 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+#: Bits of the filter over wanted ids (2 MB).
+FILTER_BITS = 1 << 24
+
+
+def with_candidates(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``documents`` with ``candidate``: false only where the id isn't among those of ``wanted``.
+
+    A bitmap of hashed ids, of fixed size however many there are, is broadcast, so
+    that a join by id need not shuffle the texts of most other documents.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    position = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(byte, bit)").bitwiseAND(F.lit(1)) == 1
+    return (
+        documents.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket", "left")
+        .withColumns({"byte": byte, "bit": position % 8})
+        .select(*documents.columns, F.coalesce(is_set, F.lit(False)).alias("candidate"))
+    )
+
+
 def chunks(items: Iterable, size_of, limit: int):
     """Lists of successive ``items`` whose summed sizes stay within ``limit`` (one item at least)."""
     part, total = [], 0

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.llm.components import connected_components, written
-from wattcast.llm.corpus import only, unused_name, utf8
+from wattcast.llm.corpus import only, unused_name, utf8, with_candidates
 from wattcast.llm.wordhash import mixed, shingle_hashes, text_groups
 
 SIMILARITY_PERCENT = 80
@@ -350,10 +350,10 @@ def _set_links(texts: DataFrame, members: DataFrame, levels, percent: int, tile_
     """(node, root) of the groups of linked sets among ``members`` (node, cluster, id, n)."""
 
     def tile_links(tiles: DataFrame) -> DataFrame:
-        # Few documents are candidates as a rule; Spark sends their list to the texts if it is small.
+        # Only candidates' texts are shuffled, by the same join at every size.
         tiles = written(tiles.select("tile", "cluster", "label", "node", "id"), "tiles")
         return written(
-            texts.join(tiles, "id").select("tile", "cluster", "label", "node", "text")
+            with_candidates(texts, tiles).where("candidate").join(tiles.hint("merge"), "id").select("tile", "cluster", "label", "node", "text")
             .mapInArrow(_with_shingles(levels), "tile bigint, cluster bigint, label bigint, shingles binary")
             .groupBy("tile").applyInArrow(_linked(percent), "a bigint, b bigint"), "set-links")
 

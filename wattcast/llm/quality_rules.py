@@ -15,13 +15,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcast.llm.corpus import only
+from wattcast.llm.corpus import only, with_candidates
 
 BUCKETS = 1 << 14
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Bits of the filter over trusted ids, which sorts out most other texts before the join (2 MB).
-FILTER_BITS = 1 << 24
 #: Mean log ratio from which a document is kept.
 KEPT_FROM = -0.25
 
@@ -90,24 +88,6 @@ def _with_buckets(documents: DataFrame, buckets: int) -> DataFrame:
     return documents.withColumn("tokens", tokens).withColumn("buckets", F.concat(single, pairs)).drop("tokens")
 
 
-def _with_candidates(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``documents`` with ``candidate``: false only where the id isn't among ``trusted``.
-
-    A bitmap of hashed ids, of fixed size however many there are, is broadcast.
-    """
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    bits = trusted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    position = F.bitmap_bit_position(place).cast("int")
-    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.expr("shiftright(byte, bit)").bitwiseAND(F.lit(1)) == 1
-    return (
-        documents.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket", "left")
-        .withColumns({"byte": byte, "bit": position % 8})
-        .select(*documents.columns, F.coalesce(is_set, F.lit(False)).alias("candidate"))
-    )
-
-
 def ratio_weights(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Per bucket, the log ratio of its share in trusted documents to its share in all of ``documents``.
 
@@ -115,7 +95,7 @@ def ratio_weights(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKE
     counted where they are read; only those that may be trusted are shuffled to
     meet the trusted ids, by the same join at every size.
     """
-    sorted_out = _with_candidates(documents, trusted)
+    sorted_out = with_candidates(documents, trusted)
     met = sorted_out.where("candidate").select("id", "text").join(
         trusted.select("id", F.lit(1).alias("trusted")).hint("merge"), "id", "left")
     others = sorted_out.where("not candidate").select("id", "text", F.lit(None).cast("int").alias("trusted"))
