@@ -16,6 +16,7 @@ A batch of documents sends each passage once, however many of them hold it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ ANCHOR_BYTES = 24
 PART_BYTES = 50_000_000
 #: Passages compared at once; their suffixes are sorted fastest where they fit a processor's cache.
 TILE_BYTES = 500_000
+#: Text from which passages are cut at once.
+CUT_BYTES = 16_000_000
 _LONGEST_RUN = 512
 _GROUP_BYTES = 1 << 18
 _BYTE_VALUES = np.random.default_rng(22).integers(1, 1 << 64, 256, np.uint64)
@@ -182,12 +185,26 @@ def united(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
     return runs
 
 
+def _passage_rows(passages: dict[bytes, list[tuple]]) -> Iterator[tuple]:
+    """Each passage once, for its earliest holder; for later holders, the bytes to remove (without a tile)."""
+    later: dict[tuple, list] = {}
+    for passage, held in passages.items():
+        earliest = min(held)[0]
+        for i, n, start, place in held:
+            if i == earliest:
+                yield place, i, n, start, start + len(passage), passage
+            else:
+                later.setdefault((i, n), []).append((start, start + len(passage)))
+    for document, spans in later.items():
+        for start, end in united(spans):
+            yield None, *document, start, end, None
+
+
 def _cut_passages(window: int, parts: int):
-    """Text around shared anchors, each passage of a batch once; for its later holders
-    in the batch, the bytes to remove (without a tile)."""
+    """Text around shared anchors, each passage once for up to ``CUT_BYTES`` of text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(first, len(offsets) - 1) for b in batches for first, offsets, _ in text_groups(b.column("text"), CUT_BYTES)):
             ids, numbers = (batch.column(c).to_pylist() for c in ("id", "number"))
             passages: dict[bytes, list[tuple]] = {}
             for first, offsets, data in text_groups(batch.column("text"), _GROUP_BYTES):
@@ -200,16 +217,9 @@ def _cut_passages(window: int, parts: int):
                         start, end = int(starts[r]), int(starts[r] + lengths[r] + window - 1)
                         passages.setdefault(data[start:end].tobytes(), []).append(
                             (ids[first + i], numbers[first + i], start - int(offsets[i]), int(places[r])))
-            rows, later = [], {}
-            for passage, held in passages.items():
-                earliest = min(held)[0]
-                for i, n, start, place in held:
-                    if i == earliest:
-                        rows.append((place, i, n, start, start + len(passage), passage))
-                    else:
-                        later.setdefault((i, n), []).append((start, start + len(passage)))
-            rows += [(None, *document, a, b, None) for document, spans in later.items() for a, b in united(spans)]
-            yield _table(rows, ["tile", "id", "number", "start", "end", "passage"], [*[pa.int64()] * 5, pa.binary()])
+            rows = _passage_rows(passages)
+            while some := list(islice(rows, 20_000)):
+                yield _table(some, ["tile", "id", "number", "start", "end", "passage"], [*[pa.int64()] * 5, pa.binary()])
 
     return cut
 
