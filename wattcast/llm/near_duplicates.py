@@ -36,7 +36,7 @@ SIMILARITY_PERCENT = 80
 SLOT_BITS = 24
 _SLOT_RANGES = 256
 #: Text whose first shingles are matched together.  The smaller the parts, the fewer shingles meet by chance.
-PART_BYTES = 5_000_000
+PART_BYTES = 16_000_000
 #: Shingles in one tile (8 bytes each).
 TILE_SHINGLES = 2_000_000
 #: Documents whose sets a Python worker holds before passing them on.
