@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -367,8 +368,17 @@ def _repeated_spans(texts: DataFrame, window: int, part_bytes: int) -> DataFrame
         F.collect_list(F.struct("start", "end")).cast(_SPAN).alias("spans"))
 
 
-def _without_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    return texts.join(spans, ["id", "number"], how).select("id", "number", "text", "spans").mapInArrow(
+def _text_without(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Texts (as bytes) without their spans and without pieces of characters; None stays None."""
+    def cut(data: bytes, spans: list[list[int]]) -> str:
+        edges = [0, *(edge for span in spans for edge in span), len(data)]
+        return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode("utf-8", "ignore")
+
+    return pd.Series([None if t is None else cut(t, united(zip(a.tolist(), b.tolist()))) for t, a, b in zip(text, starts, ends)], dtype="object")
+
+
+def _without_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    return texts.join(spans, ["id", "number"], "left").select("id", "number", "text", "spans").mapInArrow(
         _cut_out, f"id bigint, number bigint, kept binary, removed {_SPAN}")
 
 
@@ -390,7 +400,7 @@ def remove_repeated_passages(
     take from each other.
     """
     texts = _texts(documents, id_column, text_column)
-    return _without_spans(texts, written(_repeated_spans(texts, window, part_bytes), "spans"), "left").withColumnRenamed("id", id_column)
+    return _without_spans(texts, written(_repeated_spans(texts, window, part_bytes), "spans")).withColumnRenamed("id", id_column)
 
 
 def without_repeated_passages(
@@ -400,12 +410,13 @@ def without_repeated_passages(
 
     Pieces of characters at the edges of a cut go as well.
     """
-    texts = _texts(documents, id_column, text_column)
-    changed = _without_spans(texts, written(_repeated_spans(texts, window, PART_BYTES), "spans"), "inner").select(
+    spans = written(_repeated_spans(_texts(documents, id_column, text_column), window, PART_BYTES), "spans").select(
         F.col("id").alias("cut_id"), F.col("number").alias("cut_number"),
-        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("cut_text")).distinct()
+        F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
     left = documents.select(F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"))
     text, number = F.col(f"row.`{text_column}`"), F.col(f"row.`{id_column}`").cast("bigint")
-    joined = left.join(changed, (number == F.col("cut_id")) & (F.xxhash64(text) == F.col("cut_number")), "left")
-    return joined.where("cut_text is null or cut_text rlike '[^\\\\s]'").select(*[
+    joined = left.join(spans, (number == F.col("cut_id")) & (F.xxhash64(text) == F.col("cut_number")), "left")
+    # Only texts that lose something go through Python.
+    cut = F.pandas_udf(_text_without, "string")(F.when(F.col("cut_id").isNotNull(), utf8(text)), "starts", "ends")
+    return joined.select("row", cut.alias("cut_text")).where("cut_text is null or cut_text rlike '[^\\\\s]'").select(*[
         (F.coalesce("cut_text", text) if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in documents.columns])
