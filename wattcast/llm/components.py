@@ -11,7 +11,7 @@ from wattcast.sources.shared import new_output_folder
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read again, so that nothing upstream runs twice."""
     path = new_output_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
