@@ -37,6 +37,29 @@ def test_stored_run_splits_and_fits_without_further_passes(spark, data_dir):
     assert "MapInPandas" not in report and "surf_temp_fht" not in report and "read_id" not in report
 
 
+def test_training_rows_are_written_by_meter(spark):
+    first, days, meters = dt.date(2026, 11, 1), 40, ("A", "B", "C", "D")
+    at = [dt.datetime.combine(first + dt.timedelta(days=d), dt.time()) for d in range(days)]
+    rows = {
+        "meter_reads": [(d * 10 + i, f"1{m}", "ELL", m, "R", float(d % 7 + i), 1.0, at[d].date(), at[d])
+                        for d in range(days) for i, m in enumerate(meters)],
+        "service_points": [(i, f"1{m}", m, "ELL", "30.5", "-91.2", "", first, None) for i, m in enumerate(meters)],
+        "weather_stations": [("XBRG", "Field", 30.52, -91.16)],
+        "weather_hourly": [("XBRG", day + dt.timedelta(hours=h), 60.0 + h, day) for day in at for h in range(24)],
+    }
+    run = ModelRun({name: spark.createDataFrame(data, SCHEMAS[name]).coalesce(1) for name, data in rows.items()})
+    stored = run.stored()
+    clean = run.by_meter(clean=True)
+    assert clean.exceptAll(run.training_clean).count() == run.training_clean.exceptAll(clean).count() == 0
+    for table in (stored.training, clean):
+        found = [(r.part, r.meter_number) for r in table.select("meter_number", F.spark_partition_id().alias("part")).collect()]
+        assert len(found) == days * len(meters)
+        assert 1 + sum(a != b for a, b in zip(found, found[1:])) == len(meters)
+    # Rows with all their features are neither sorted nor shuffled for the fits.
+    inputs = stored.complete_train.select("meter_number", "HDD_HOUR_0", "usage")
+    assert "Sort" not in plan(models.fit_statistics(inputs, together=True))
+
+
 def test_one_partial_row_per_meter_and_partition(spark):
     data = [(f"M{i % 7}", float(i), float(i * i % 11)) for i in range(2_000)]
     random.Random(1).shuffle(data)
