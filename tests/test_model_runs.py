@@ -60,6 +60,23 @@ def test_training_rows_are_written_by_meter(spark):
     assert "Sort" not in plan(models.fit_statistics(inputs, together=True))
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_features_are_neither_written_nor_shuffled_with_usage(spark, data_dir, monkeypatch, few):
+    if not few:
+        monkeypatch.setattr("wattcast.plans.run.BROADCAST_SITE_DAYS", 0)
+    lazy = ModelRun.from_folder(spark, str(data_dir / "sf0.001"))
+    run = lazy.stored()
+    assert set(run.stored_usage.columns) == {"meter_number", "account_id", "opco", "usage", "airport", "date"}
+    assert "HDD_HOUR_0" not in spark.read.parquet(f"{run.folder}/site-usage").columns
+    forecasts = run.forecast(training.complete_rows(run.stored_usage), run.meter_fits)
+    # The join with the models lies below the one with the features.
+    joins = [line for line in plan(forecasts).splitlines() if "Join Inner" in line]
+    assert "airport" in joins[0] and "meter_number" in joins[1]
+    expected = models.predict(training.complete_rows(lazy.training), models.fit_meter_models(lazy.complete_train))
+    found, wanted = ({(r.meter_number, r.account_id, r.airport, r.date, r.usage): r.forecasted_usage for r in df.collect()} for df in (forecasts, expected))
+    assert found == pytest.approx(wanted, rel=1e-6, abs=1e-6) and found
+
+
 def test_one_partial_row_per_meter_and_partition(spark):
     data = [(f"M{i % 7}", float(i), float(i * i % 11)) for i in range(2_000)]
     random.Random(1).shuffle(data)

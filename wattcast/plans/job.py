@@ -6,9 +6,9 @@ Steps:
    read them with their declared schemas;
 2. nearest served site per account-meter (distance once per location-site
    pair), wide hourly degree-hours per site-day, calendar flags;
-3. the training table, written once as Parquet to the output folder, its newest
-   date taken on the way.  Fit, evaluation and model identities all read it
-   back, so the joins and the distance function run once, and a lost executor
+3. usage at the nearest sites and the features of each site-day, written once as
+   Parquet to the output folder, the newest date taken on the way.  The training
+   table, fit, evaluation and model identities all read them back, so the joins and the distance function run once, and a lost executor
    later in the job costs a re-read of written files instead of a recomputation
    of the lineage;
 4. the global time split, one 52-feature least-squares model per meter, also
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wattcast.plans.run import ModelRun, RunParams
-from wattcast.sources.schemas import MODEL_SCHEMA, R2_SCHEMA
+from wattcast.sources.schemas import MODEL_SCHEMA, R2_SCHEMA, TRAINING_SCHEMA
 from wattcast.sources.sinks import (
     read_csv_table,
     read_parquet_table,
@@ -67,6 +67,7 @@ def run_usage_forecast(
     else:
         tables = read_catalog_tables(spark, source)
     run = ModelRun(tables, params or RunParams()).stored(out_dir)
+    write_parquet_table(run.training, out.training, TRAINING_SCHEMA)
     write_single_csv(run.meter_models, out.models)
     write_parquet_table(run.r2_full(), out.r2, R2_SCHEMA)
     return out
