@@ -151,3 +151,23 @@ def test_job_on_catalog_tables_sees_new_rows(spark, data_dir, tmp_path):
     finally:
         spark.sql("drop database metering cascade")
     assert meters == [1, len(fitted)]
+
+
+def shuffles_above(df, column: str) -> int:
+    """Number of shuffles between the scan that reads ``column`` and the result."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and column in line)
+    depth, found = len(lines[at]), 0
+    for line in reversed(lines[:at + 1]):
+        own = len(line) - len(line.lstrip(" :+-"))
+        if own < depth:
+            depth, found = own, found + ("Exchange hashpartitioning" in line)
+    return found
+
+
+def test_sound_reads_reach_their_sites_with_one_shuffle(spark, data_dir):
+    run = projections._sound_run(spark, str(data_dir / "sf0.001"), None)
+    assert shuffles_above(run.site_usage(clean=True), "loaded_at") == 1
+    rows = run.site_usage(clean=True)
+    assert rows.exceptAll(run.training_clean.select(*rows.columns)).isEmpty()
+    assert run.training_clean.select(*rows.columns).exceptAll(rows).isEmpty()
