@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattcast.operators import models, training
 from wattcast.plans import job, projections, reports
-from wattcast.plans.run import ModelRun
+from wattcast.plans.run import ModelRun, RunParams
 from wattcast.sources import SCHEMAS, read_table
 
 
@@ -171,3 +171,14 @@ def test_sound_reads_reach_their_sites_with_one_shuffle(spark, data_dir):
     rows = run.site_usage(clean=True)
     assert rows.exceptAll(run.training_clean.select(*rows.columns)).isEmpty()
     assert run.training_clean.select(*rows.columns).exceptAll(rows).isEmpty()
+
+
+def test_model_drift_writes_usage_once_for_both_runs(spark, data_dir, monkeypatch):
+    folder, written, stored = str(data_dir / "sf0.001"), [], ModelRun.stored
+    monkeypatch.setattr(ModelRun, "stored", lambda run, *args, **kwargs: written.append(stored(run, *args, **kwargs)) or written[-1])
+    reports.model_drift(spark, folder)
+    assert len(written) == 1
+    earlier = RunParams(as_of=RunParams().as_of - dt.timedelta(days=30))
+    part, own = written[0].of_days(earlier), ModelRun.from_folder(spark, folder, earlier)
+    assert part.cutoff == own.cutoff
+    assert part.training.exceptAll(own.training).isEmpty() and own.training.exceptAll(part.training).isEmpty()
