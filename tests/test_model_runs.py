@@ -182,3 +182,13 @@ def test_model_drift_writes_usage_once_for_both_runs(spark, data_dir, monkeypatc
     part, own = written[0].of_days(earlier), ModelRun.from_folder(spark, folder, earlier)
     assert part.cutoff == own.cutoff
     assert part.training.exceptAll(own.training).isEmpty() and own.training.exceptAll(part.training).isEmpty()
+
+
+def test_refitted_meters_have_the_rows_of_the_whole_model_table(spark, data_dir):
+    run = ModelRun.from_folder(spark, str(data_dir / "sf0.001")).stored()
+    whole = run.meter_models.toPandas().sort_values(["meter_number", "account_id", "opco", "airport"])
+    one = whole.meter_number.iloc[0]
+    found = run.refitted(spark.createDataFrame([(one,)], "meter_number string")).toPandas()
+    expected = whole[whole.meter_number == one].reset_index(drop=True)
+    found = found.sort_values(["account_id", "opco", "airport"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-6, atol=1e-9)
