@@ -213,3 +213,10 @@ def test_parity_bitmaps_let_all_similar_sets_pass():
     similar = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets)
                if i != j and 100 * near_duplicates.overlap(a, b) >= 80 * len(np.union1d(a, b))}
     assert similar and similar <= passed
+
+
+def test_first_shingles_of_unlike_documents_stay_apart():
+    places = np.unique(np.random.default_rng(7).integers(0, 1 << 64, 300_000, np.uint64))
+    kept = near_duplicates.unpacked_places(near_duplicates.packed_places(places))
+    assert len(np.unique(kept)) == len(places)
+    assert np.array_equal(kept, places % np.uint64(1 << 40))

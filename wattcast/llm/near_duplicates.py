@@ -35,8 +35,12 @@ SIMILARITY_PERCENT = 80
 #: Hash slots whose counts order shingles from rare to frequent (a matter of speed only).
 SLOT_BITS = 24
 _SLOT_RANGES = 256
-#: Text whose first shingles are matched together.  The smaller the parts, the fewer shingles meet by chance.
-PART_BYTES = 16_000_000
+#: Levels of frequency for each doubling.
+_FINENESS = 3
+#: Text whose first shingles are matched together.
+PART_BYTES = 32_000_000
+#: Bytes that stand for a first shingle in its part, enough that few documents meet by chance, however many there are.
+_PLACE_BYTES = 5
 #: Shingles in one tile (8 bytes each).
 TILE_SHINGLES = 2_000_000
 #: Documents whose sets a Python worker holds before passing them on.
@@ -86,12 +90,12 @@ def _add_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in batches:
         for counts in batch.column("counts"):
             total += np.frombuffer(zstandard.decompress(counts.as_py()), np.uint8)
-    levels = np.ceil(np.log2(total + 1.0)).astype(np.uint8)
+    levels = np.ceil(_FINENESS * np.log2(total + 1.0)).astype(np.uint8)
     yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([levels.tobytes()], pa.binary())})
 
 
 def shingle_levels(documents: DataFrame) -> np.ndarray:
-    """How frequent the shingles of each hash slot are, as powers of two (16 MB for any input)."""
+    """How frequent the shingles of each hash slot are, on a logarithmic scale (16 MB for any input)."""
     parts = (
         documents.select("text").mapInArrow(_count_slots, "part int, counts binary")
         .groupBy("part").applyInArrow(_add_counts, "part int, levels binary").collect()
@@ -125,6 +129,18 @@ def _bands(n: int, percent: int) -> tuple[int, int]:
     return band, band + 1
 
 
+def packed_places(places: np.ndarray) -> bytes:
+    """The low bytes of 64-bit numbers."""
+    return places.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_PLACE_BYTES].tobytes()
+
+
+def unpacked_places(packed: bytes) -> np.ndarray:
+    low = np.frombuffer(packed, np.uint8).reshape(-1, _PLACE_BYTES)
+    places = np.zeros((len(low), 8), np.uint8)
+    places[:, :_PLACE_BYTES] = low
+    return places.view("<u8").ravel()
+
+
 _DESCRIBED = "n bigint, node bigint, part bigint, shingles binary, nodes binary, counts binary"
 
 
@@ -150,15 +166,15 @@ def _described(levels, percent: int, parts: int):
             shingles, first, which = np.unique(np.concatenate(firsts), return_index=True, return_inverse=True)
             pairs = np.stack([numbers[rows], numbers[rows[first][which]]])
             pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
-            # A part number and a 32-bit remainder stand for each shingle; a chance meeting only costs a comparison.
+            # A part number and a remainder stand for each shingle; a chance meeting only costs a comparison.
             places, holders = mixed(shingles), rows[first]
-            part = ((places >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+            part = ((places >> np.uint64(8 * _PLACE_BYTES)) % np.uint64(parts)).astype(np.int64)
             packed = [(-1, b"", pairs.tobytes(), b"")]
             order = np.lexsort((holders, part))
             for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 if len(own):
                     new = np.flatnonzero(np.append(True, np.diff(holders[own]) != 0))
-                    packed.append((int(part[own[0]]), (places[own] & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes(),
+                    packed.append((int(part[own[0]]), packed_places(places[own]),
                                    numbers[holders[own[new]]].tobytes(), np.diff(np.append(new, len(own))).astype("<u4").tobytes()))
             none, filler = [None] * len(numbers), [None] * len(packed)
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
@@ -183,10 +199,9 @@ def _links_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _links_across(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link the sets of different batches that share a first shingle of this part to the first of them."""
-    columns = zip(*(b.select(["shingles", "nodes", "counts"]).columns for b in batches))
-    shingles, nodes, counts = (
-        np.frombuffer(b"".join(x for c in column for x in c.to_pylist()), kind) for column, kind in zip(columns, ("<u4", np.int64, "<u4")))
-    nodes = np.repeat(nodes, counts)
+    table = pa.Table.from_batches(batches)
+    shingles, nodes, counts = (b"".join(table.column(c).to_pylist()) for c in ("shingles", "nodes", "counts"))
+    shingles, nodes = unpacked_places(shingles), np.repeat(np.frombuffer(nodes, np.int64), np.frombuffer(counts, "<u4"))
     _, first, which = np.unique(shingles, return_index=True, return_inverse=True)
     holder = nodes[first][which]
     yield _links_of(*np.unique(np.stack([nodes, holder])[:, nodes != holder], axis=1))

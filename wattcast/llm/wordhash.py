@@ -9,7 +9,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Text hashed at once; a longer document is a group of its own.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 _WHITE_SPACE = b"\t\n\x0b\x0c\r "
 _FACTOR = 0x9E3779B97F4A7C15
