@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from wattcast.operators.locations import site_locations
@@ -109,3 +110,27 @@ def test_batches_are_looked_up_by_id(spark):
     for batch in ("1", "2", "2"):
         record_batch(spark, path, batch)
     assert merged_batches(spark, path, ["2", "3"]) == {"2"}
+
+
+def test_combined_rows_are_computed_once(spark):
+    path, computed = new_output_folder(spark, "merge-test"), spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(50)], SCHEMA)
+    merge_into(spark, path, SCHEMA, ["key"], rows, lambda current, changes: changes.withColumn("value", counted("value")), 4)
+    assert computed.value == target_rows(spark, path, SCHEMA).count() == 50
+
+
+def test_rows_without_a_day_and_repeated_rows_are_merged_like_others(spark):
+    path = new_output_folder(spark, "merge-test")
+    day = dt.date(2026, 1, 1)
+    rows = [("a", day, 1), ("a", day, 1), ("a", None, 2), (None, day, 3), (None, None, 4), (None, None, None)]
+    for _ in range(2):  # a rerun changes nothing
+        merge_into(spark, path, DAY_SCHEMA, ["key", "day"], spark.createDataFrame(rows, DAY_SCHEMA),
+                   latest_per_key(["key", "day"], ["value"]), 2, month="day")
+        assert sorted(map(str, target_rows(spark, path, DAY_SCHEMA).collect())) == sorted(
+            f"Row(key={k!r}, day={d!r}, value={v})" for k, d, v in [("a", day, 1), ("a", None, 2), (None, day, 3), (None, None, 4)])
