@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from wattcast.operators.locations import site_locations
+from wattcast.sources import SCHEMAS
 from wattcast.sources.shared import new_output_folder
 from wattcast.sources.sinks import read_csv_table, write_single_csv
-from wattcast.streaming import merge, nearest
+from wattcast.streaming import merge, nearest, usage
 from wattcast.streaming.merge import latest_per_key, merge_into, merged_batches, record_batch, replace_key_rows, table_state, target_rows
 
 SCHEMA = StructType([StructField("key", StringType()), StructField("value", LongType())])
@@ -134,3 +135,29 @@ def test_rows_without_a_day_and_repeated_rows_are_merged_like_others(spark):
                    latest_per_key(["key", "day"], ["value"]), 2, month="day")
         assert sorted(map(str, target_rows(spark, path, DAY_SCHEMA).collect())) == sorted(
             f"Row(key={k!r}, day={d!r}, value={v})" for k, d, v in [("a", day, 1), ("a", None, 2), (None, day, 3), (None, None, 4)])
+
+
+@pytest.mark.parametrize("orphans, passes", [(0, 2), (3, 3)])
+def test_a_batch_of_reads_is_passed_over_once_for_all_touched_parts(spark, orphans, passes):
+    root, computed = new_output_folder(spark, "reads-test"), spark.sparkContext.accumulator(0)
+    day, at = dt.date(2026, 1, 1), dt.datetime(2026, 1, 2)
+
+    def read(number, meter, kwh=1.0, date=day):
+        return number, "1", "ELL", meter, "R", kwh, 2.0, date, at
+
+    # Made-up reads: a delivery that came twice, a later correction, a read without a value and one without a day.
+    rows = [read(1, "A"), read(1, "A"), read(2, "A", 5.0), read(3, "B", None), read(4, "B", date=None)]
+    rows += [read(10 + i // 2, None) for i in range(orphans)]
+
+    def counted(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    reads = spark.createDataFrame(rows, SCHEMAS["meter_reads"])
+    usage.merge_reads(spark, reads.mapInPandas(counted, reads.schema), f"{root}/current", f"{root}/no_meter")
+    assert computed.value == passes * len(rows)
+    found = {(r.meter_number, r.meter_read_time, r.read_id, r.kwh) for r in usage.current_usage_table(spark, f"{root}/current").collect()}
+    assert found == {("A", day, 2, 10.0), ("B", day, 3, None), ("B", None, 4, 2.0)}
+    aside = target_rows(spark, f"{root}/no_meter", SCHEMAS["meter_reads"])
+    assert sorted(r.read_id for r in aside.collect()) == ([10, 11] if orphans else [])

usage_stream_merge: one pass over a batch finds the touched parts of both tables

Symptom: every batch of reads was passed over four times: to find touched parts and to merge, for current usage and again for reads without a meter number. A stream has no pruning there, so each pass reads whole files.
Evidence: on 0.87 million reads the stream query read 13,938,635 rows, most of them while its landing files are laid out.
Fix: a single pass finds the parts that the batch touches in both tables; without reads that lack a meter number, there is no further pass for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2236 -> 1845 s, shuffle 7.91 -> 6.94 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 7.39 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 11734 -> 9100 s, shuffle 48.23 -> 42.10 GB, spill 8.73 -> 8.58 GB, read 55.43 -> 46.29 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 1007 -> 1141 MB; with hot keys, at 1 GB of input CPU 2404 -> 1932 s, shuffle 7.98 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 7.33 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -36,12 +36,15 @@ from wattcast.streaming.merge import (
     latest_per_key,
     merge_into,
     merged_batches,
+    part_of,
     record_batch,
     target_rows,
 )
 
 KEYS = ("meter_number", "meter_read_time")
 ORDER = ("loaded_at", "read_id")
+#: Key of the reads without a meter number.
+ASIDE_KEYS = ("read_id",)
 
 CURRENT_USAGE_SCHEMA = StructType(
     [
@@ -79,16 +82,22 @@ def merge_reads(
     """Upsert one batch of raw reads into the current-usage table at ``target``.
 
     Reads with a NULL meter number are appended to ``aside`` (de-duplicated by
-    read_id, so a rerun adds nothing).
+    read_id, so a rerun adds nothing).  One pass over the batch finds the parts
+    that it touches in both tables, so a batch without such reads needs no
+    further pass for them.
     """
+    no_meter = F.col("meter_number").isNull()
+    part = F.when(no_meter, part_of(ASIDE_KEYS, buckets)).otherwise(part_of(KEYS, buckets, "meter_read_time"))
+    found = reads.select(no_meter.alias("no_meter"), part.alias("part")).distinct().collect()
     merge_into(
         spark, target, CURRENT_USAGE_SCHEMA, KEYS, _current_rows(reads),
         latest_per_key(KEYS, ORDER), buckets, month="meter_read_time",
+        touched=[r.part for r in found if not r.no_meter],
     )
-    orphan = reads.where(F.col("meter_number").isNull())
     merge_into(
-        spark, aside, SCHEMAS["meter_reads"], ("read_id",), orphan,
-        latest_per_key(("read_id",), ("loaded_at",)), buckets,
+        spark, aside, SCHEMAS["meter_reads"], ASIDE_KEYS, reads.where(no_meter),
+        latest_per_key(ASIDE_KEYS, ("loaded_at",)), buckets,
+        touched=[r.part for r in found if r.no_meter],
     )
 
 
